@@ -21,8 +21,8 @@ def feeds(spark: SparkSession, tables_dir: str) -> TableFeeds:
 
 
 def latest_drop(source) -> str:
-    """The date of the last results drop delivered."""
-    return drop_dates(source, "results")[-1]
+    """The date of the last drop delivered (of results or drivers, whichever came later)."""
+    return max(drop_dates(source, "results")[-1], drop_dates(source, "drivers")[-1])
 
 
 def as_of_latest(spark: SparkSession, tables_dir: str) -> AsOf:
