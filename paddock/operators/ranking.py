@@ -25,11 +25,11 @@ def global_rank(df: DataFrame, value: str, rank_name: str = "rank", ranges: int
     counts = df.groupBy(value).agg(F.count("*").alias("_n"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(counts.filter(F.col(value).isNotNull()).approxQuantile(value, probs, 0.001)))
-    # Range 0 holds the greatest values; NULL gets a range of its own after every other.
-    at_or_above = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c >= F.col(value))) \
+    # Range 0 holds the greatest values (above every cut); NULL gets a range of its own after every other.
+    cuts_below = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col(value))) \
         if cuts else F.lit(0)
     in_range = counts.withColumn(
-        "_range", F.when(F.col(value).isNull(), F.lit(len(cuts) + 1)).otherwise(F.lit(len(cuts)) - at_or_above)
+        "_range", F.when(F.col(value).isNull(), F.lit(len(cuts) + 1)).otherwise(F.lit(len(cuts)) - cuts_below)
     )
     totals = in_range.groupBy("_range").agg(F.sum("_n").alias("_total"))
     # At most ``ranges + 1`` rows: one task is enough for the running total of the ranges.
