@@ -40,7 +40,7 @@ def _in_parts(df: DataFrame, parts: DataFrame, column: str) -> DataFrame:
     return df.join(parts, df[column].eqNullSafe(parts["_part"]), "left_semi")
 
 
-def _replace_whole(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Replace an unpartitioned table's rows via a staging table in the same database."""
     database, _, name = table.rpartition(".")
     staging = f"{database + '.' if database else ''}{name}__staging_{uuid.uuid4().hex[:8]}"
@@ -76,7 +76,7 @@ def update_rows(
         rows = _in_parts(current, parts, partition_column).select(*new_cols)
         replace_partitions(spark, rows, table, partition_column)
     else:
-        _replace_whole(spark, table, current.select(*new_cols))
+        rewrite_table(spark, table, current.select(*new_cols))
 
 
 def delete_rows(
@@ -92,7 +92,7 @@ def delete_rows(
             spark, kept, table, partition_column, delivered=parts.withColumnRenamed("_part", partition_column)
         )
     else:
-        _replace_whole(spark, table, current.filter(~hit))
+        rewrite_table(spark, table, current.filter(~hit))
 
 
 def unique_source(source: DataFrame, keys: list[str]) -> DataFrame:
@@ -121,4 +121,4 @@ def merge_rows(
     """
     src = unique_source(source, keys)
     current = spark.table(table)
-    _replace_whole(spark, table, merged(current, src.select(*current.columns), keys))
+    rewrite_table(spark, table, merged(current, src.select(*current.columns), keys))

@@ -177,6 +177,38 @@ def ingest_results(spark: SparkSession, source, lake: Lake, data_source: str, fi
     return rows_per_race(spark.table(table))
 
 
+def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Keep the races of ``rows`` whose drop is at least as new as the drop already stored for them.
+
+    ``rows`` holds one delivery per race (see ``latest_results``). Applying only
+    these makes loading commutative: deliveries may arrive late, twice or in any
+    order and the table still ends with each race's newest delivery.
+    """
+    if not spark.catalog.tableExists(table):
+        return rows
+    stored = spark.table(table).groupBy(F.col("race_id").alias("_race")).agg(
+        F.max("file_date").alias("_stored")
+    )
+    joined = rows.join(stored, rows["race_id"].eqNullSafe(stored["_race"]), "left")
+    return joined.where(F.col("_stored").isNull() | (F.col("file_date") >= F.col("_stored"))).drop(
+        "_race", "_stored"
+    )
+
+
+def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_source: str) -> list:
+    """Apply delivered results rows (any drops, any order) to the processed results table.
+
+    Returns the race ids whose partitions were replaced (partition values, one per race).
+    """
+    table = lake.table("processed", "results")
+    shaped = shape("results", latest_results(delivered), data_source, None)
+    fresh = newer_than_stored(spark, table, shaped)
+    race_ids = [r[0] for r in fresh.select("race_id").distinct().collect()]
+    if race_ids:
+        replace_partitions(spark, fresh, table, "race_id")
+    return race_ids
+
+
 def rows_per_race(results: DataFrame) -> DataFrame:
     """Rows stored per race (NULL is one race) and the drop they came from, largest first."""
     return (
@@ -204,13 +236,17 @@ def latest_drivers(rows: DataFrame) -> DataFrame:
     return latest.select("driverId", "_row.*")
 
 
-def ingest_drivers(spark: SparkSession, source, lake: Lake, data_source: str, file_date: str) -> str:
+def ingest_drivers(
+    spark: SparkSession, source, lake: Lake, data_source: str, file_date: str, rebuild: bool = False
+) -> str:
     """Upsert every driver delivery up to ``file_date`` into the processed drivers table.
 
     Fails, writing nothing, if one delivery holds two different rows for a driver.
+    ``rebuild`` recomputes the table from every delivery instead of upserting, for
+    a table an interrupted rewrite may have left incomplete.
     """
     table = lake.table("processed", "drivers")
-    last = last_loaded(spark, lake, "drivers")
+    last = None if rebuild else last_loaded(spark, lake, "drivers")
     todo = check_one_row_per_delivery(pending(source.read("drivers"), last, file_date), "driverId")
     shaped = shape("drivers", latest_drivers(todo), data_source, None)
     if last is None:
@@ -234,6 +270,36 @@ def ingest_feed(spark: SparkSession, source, lake: Lake, name: str, data_source:
     return ingest_full(spark, source, lake, name, data_source, file_date)
 
 
+def loaded_feeds(spark: SparkSession, lake: Lake, file_date: str) -> set[str]:
+    """Feeds whose load of drop ``file_date`` completed."""
+    if not lake.exists(spark, "processed", "load_log"):
+        return set()
+    log = spark.table(lake.table("processed", "load_log")).where(F.col("file_date") == F.lit(file_date))
+    return {r.feed for r in log.select("feed").distinct().collect()}
+
+
+def resume_drop(spark: SparkSession, source, lake: Lake, data_source: str, file_date: str) -> DataFrame:
+    """Finish a load of drop ``file_date`` that stopped part way, leaving every table consistent.
+
+    Feeds the load log marks as done for this drop are kept. Every other feed is
+    loaded again: whole-table feeds are simply rewritten, results replace the same
+    race partitions again, and drivers are rebuilt from every delivery because an
+    interrupted rewrite of the unpartitioned table may have left it incomplete.
+    Running it after a complete load changes nothing.
+    """
+    lake.create(spark, "processed")
+    done = loaded_feeds(spark, lake, file_date)
+    report = []
+    for name in LOAD_ORDER:
+        if name not in done:
+            if name == "drivers":
+                ingest_drivers(spark, source, lake, data_source, file_date, rebuild=True)
+            else:
+                ingest_feed(spark, source, lake, name, data_source, file_date)
+        report.append((name, "success", spark.table(lake.table("processed", name)).count()))
+    return spark.createDataFrame(report, "feed STRING, status STRING, rows_loaded BIGINT")
+
+
 def ingest_drop(spark: SparkSession, source, lake: Lake, data_source: str, file_date: str) -> DataFrame:
     """Load all eight feeds of one drop in order, stopping at the first failure.
 
