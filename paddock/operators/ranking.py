@@ -24,7 +24,8 @@ def global_rank(df: DataFrame, value: str, rank_name: str = "rank", ranges: int
     """Add ``rank_name``: standard competition rank of ``value`` descending over the whole frame."""
     counts = df.groupBy(value).agg(F.count("*").alias("_n"))
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = sorted(set(counts.filter(F.col(value).isNotNull()).approxQuantile(value, probs, 0.001)))
+    known = counts.filter(F.col(value).isNotNull())
+    cuts = sorted(set(known.approxQuantile(value, probs, 0.001))) if probs else []
     # Range 0 holds the greatest values (above every cut); NULL gets a range of its own after every other.
     cuts_below = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c < F.col(value))) \
         if cuts else F.lit(0)

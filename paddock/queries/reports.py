@@ -115,3 +115,22 @@ def approx_lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.groupBy("circuit_id").agg(F.count("*").alias("laps"), q.alias("_q")).select(
         "circuit_id", "laps", F.col("_q")[0].cast("int").alias("p50_ms"), F.col("_q")[1].cast("int").alias("p90_ms")
     )
+
+
+def driver_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every driver's rating after each season, updated season by season in date order."""
+    from paddock.plans.ratings import driver_ratings
+
+    v = as_of_latest(spark, tables_dir)
+    return driver_ratings(v.processed("results").dropDuplicates(_result_fields(v)), v.processed("races"))
+
+
+def finish_position_model(spark: SparkSession, tables_dir: str, first_test_season: int = 2018) -> DataFrame:
+    """Held-out predictions of finishing place (seasons from ``first_test_season`` on)."""
+    from paddock.plans import model
+
+    v = as_of_latest(spark, tables_dir)
+    qualifying = v.processed("qualifying").drop("data_source", "file_date", "ingestion_date")
+    data = model.features(v.processed("results"), qualifying, v.processed("races"))
+    predictions, _ = model.train_and_predict(data, first_test_season)
+    return predictions
