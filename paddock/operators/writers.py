@@ -20,20 +20,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
+COALESCE_KEY = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @contextmanager
-def dynamic_overwrite(spark: SparkSession):
-    """Set dynamic partition overwrite for the session while the block runs, then restore it."""
-    before = spark.conf.get(OVERWRITE_MODE_KEY, None)
-    spark.conf.set(OVERWRITE_MODE_KEY, "dynamic")
+def session_settings(spark: SparkSession, **settings: str):
+    """Set session keys while the block runs, then restore their previous values."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(OVERWRITE_MODE_KEY)
-        else:
-            spark.conf.set(OVERWRITE_MODE_KEY, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def dynamic_overwrite(spark: SparkSession):
+    """Dynamic partition overwrite for the session while the block runs."""
+    return session_settings(spark, **{OVERWRITE_MODE_KEY: "dynamic"})
+
+
+def partitioned_write(spark: SparkSession, dynamic: bool = False):
+    """Settings for a write with one folder per partition value.
+
+    The rows are rebalanced by the partition column, so every value's rows land in
+    one writer (one file per folder) and adaptive execution still splits a value
+    that holds far more rows than the rest. Coalescing of the rebalanced shuffle is
+    switched off for the write: it cannot reduce the number of files (each value is
+    one file either way), but on small tables it would leave a single task to open
+    every folder's file in turn.
+    """
+    settings = {COALESCE_KEY: "false"}
+    if dynamic:
+        settings[OVERWRITE_MODE_KEY] = "dynamic"
+    return session_settings(spark, **settings)
 
 
 def _rebalanced(df: DataFrame, column: str | None) -> DataFrame:
@@ -45,9 +69,11 @@ def _rebalanced(df: DataFrame, column: str | None) -> DataFrame:
 def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Full refresh of a managed Parquet table (created if missing), optionally one folder per value."""
     writer = _rebalanced(df, partition_by).write.format("parquet").mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.saveAsTable(table)
+    if not partition_by:
+        writer.saveAsTable(table)
+        return
+    with partitioned_write(df.sparkSession):
+        writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").saveAsTable(table)
 
 
 def create_table(df: DataFrame, table: str) -> None:
@@ -58,9 +84,11 @@ def create_table(df: DataFrame, table: str) -> None:
 def write_external(df: DataFrame, table: str, path: str, partition_by: str | None = None) -> None:
     """Overwrite files at ``path`` and register them as an external table (dropping it keeps the files)."""
     writer = _rebalanced(df, partition_by).write.format("parquet").mode("overwrite").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(table)
+    if not partition_by:
+        writer.saveAsTable(table)
+        return
+    with partitioned_write(df.sparkSession):
+        writer.partitionBy(partition_by).saveAsTable(table)
 
 
 def register_location(spark: SparkSession, table: str, path: str, partitioned: bool = False) -> DataFrame:
@@ -96,14 +124,14 @@ def replace_partitions(
     df: DataFrame,
     table: str,
     column: str,
-    delivered: DataFrame | None = None,
+    delivered: DataFrame | list | None = None,
 ) -> None:
     """Create the table partitioned by ``column``, or replace only the partitions present in ``df``.
 
     ``delivered``, when given, holds every partition value the delivery touched
-    (one column named ``column``). Touched partitions with no row left in ``df``
-    are dropped, so a delivery can also empty a partition. An empty delivery
-    changes nothing.
+    (a list, or a frame with one column named ``column``). Touched partitions with
+    no row left in ``df`` are dropped, so a delivery can also empty a partition.
+    An empty delivery changes nothing.
     """
     if not spark.catalog.tableExists(table):
         overwrite_table(df, table, partition_by=column)
@@ -115,11 +143,13 @@ def replace_partitions(
     if delivered is not None:
         # Partition values, not rows: one per folder the delivery empties. Found before
         # the write, because ``df`` may itself be derived from the target table.
-        kept = df.select(F.col(column).alias("_kept")).distinct()
-        touched = delivered.select(F.col(column).alias("_touched")).distinct()
-        gone = touched.join(kept, touched["_touched"].eqNullSafe(kept["_kept"]), "left_anti")
-        emptied = [r[0] for r in gone.collect()]
-    with dynamic_overwrite(spark):
+        kept = {r[0] for r in df.select(column).distinct().collect()}
+        touched = (
+            set(delivered) if isinstance(delivered, list)
+            else {r[0] for r in delivered.select(column).distinct().collect()}
+        )
+        emptied = sorted(touched - kept, key=lambda v: (v is None, v))
+    with partitioned_write(spark, dynamic=True):
         _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=True)
     drop_partitions(spark, table, column, emptied)
 
@@ -135,7 +165,8 @@ def drop_partitions_append(spark: SparkSession, df: DataFrame, table: str, colum
     values = [r[0] for r in df.select(column).distinct().collect()]
     drop_partitions(spark, table, column, values)
     target = spark.table(table).columns
-    _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=False)
+    with partitioned_write(spark):
+        _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=False)
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:

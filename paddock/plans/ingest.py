@@ -164,19 +164,37 @@ def ingest_results(spark: SparkSession, source, lake: Lake, data_source: str, fi
     The first load of an empty table applies every drop up to ``file_date`` in one
     write. After that each call reads only the drops not yet completed (normally
     just ``file_date``) and replaces the partitions of the races they deliver.
+    Every load also appends the (drop, race) pairs it applied to a small delivery
+    manifest, so later jobs find a drop's races without scanning the results.
     """
     table = lake.table("processed", "results")
     last = last_loaded(spark, lake, "results")
-    todo = latest_results(pending(source.read("results"), last, file_date))
-    shaped = shape("results", todo, data_source, None)
+    delivered = pending(source.read("results"), last, file_date)
+    shaped = shape("results", latest_results(delivered), data_source, None)
     if last is None:
         overwrite_table(shaped, table, partition_by="race_id")
     else:
         replace_partitions(spark, shaped, table, "race_id")
+    record_deliveries(spark, lake, delivered)
     log_load(spark, lake, "results", file_date, None)
     return rows_per_race(spark.table(table))
 
 
+def record_deliveries(spark: SparkSession, lake: Lake, delivered: DataFrame) -> None:
+    """Append the distinct (drop, race) pairs of delivered results rows to the manifest."""
+    pairs = delivered.select("file_date", F.col("raceId").alias("race_id")).distinct()
+    pairs.write.format("parquet").mode("append").saveAsTable(lake.table("processed", "results_manifest"))
+
+
+def delivered_races(spark: SparkSession, lake: Lake, last: str | None, file_date: str) -> list:
+    """Race ids delivered by the drops after ``last`` up to ``file_date`` (and by ``file_date`` itself).
+
+    Partition values, one per race, read from the manifest rather than the results.
+    """
+    manifest = spark.table(lake.table("processed", "results_manifest"))
+    return [r[0] for r in pending(manifest, last, file_date).select("race_id").distinct().collect()]
+
+
 def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     """Keep the races of ``rows`` whose drop is at least as new as the drop already stored for them.
 

@@ -58,12 +58,27 @@ def race_results(
     return joined.withColumn("created_date", F.current_timestamp()).select(*RACE_RESULTS_COLUMNS)
 
 
-def _standings(race_results: DataFrame, keys: list[str]) -> DataFrame:
-    totals = race_results.groupBy("race_year", *keys).agg(
+DRIVER_KEYS = ["driver_name", "driver_nationality", "team"]
+TEAM_KEYS = ["team"]
+
+
+def driver_totals(race_results: DataFrame) -> DataFrame:
+    """Points (as double) and wins per season, driver name, nationality and team."""
+    return race_results.groupBy("race_year", *DRIVER_KEYS).agg(
         F.sum("points").cast("double").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    # Standard competition rank (1, 1, 3) within a season: points first, then wins.
+
+
+def team_totals(totals: DataFrame) -> DataFrame:
+    """Team totals per season from driver totals (sums of sums)."""
+    return totals.groupBy("race_year", "team").agg(
+        F.sum("total_points").alias("total_points"), F.sum("wins").cast("bigint").alias("wins")
+    )
+
+
+def rank_in_season(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Standard competition rank (1, 1, 3) within a season: points first, then wins."""
     season = Window.partitionBy("race_year").orderBy(F.desc("total_points"), F.desc("wins"))
     return totals.withColumn("rank", F.rank().over(season)).select(
         *keys, "total_points", "wins", "rank", "race_year"
@@ -72,12 +87,12 @@ def _standings(race_results: DataFrame, keys: list[str]) -> DataFrame:
 
 def driver_standings(race_results: DataFrame) -> DataFrame:
     """Season standings per driver name, nationality and team."""
-    return _standings(race_results, ["driver_name", "driver_nationality", "team"])
+    return rank_in_season(driver_totals(race_results), DRIVER_KEYS)
 
 
 def constructor_standings(race_results: DataFrame) -> DataFrame:
     """Season standings per team name (constructors sharing a name form one team)."""
-    return _standings(race_results, ["team"])
+    return rank_in_season(team_totals(driver_totals(race_results)), TEAM_KEYS)
 
 
 def calculated_race_results(
