@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators.writers import replace_partitions
@@ -40,16 +40,18 @@ def _in_parts(df: DataFrame, parts: DataFrame, column: str) -> DataFrame:
     return df.join(parts, df[column].eqNullSafe(parts["_part"]), "left_semi")
 
 
-def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Replace an unpartitioned table's rows via a staging table in the same database."""
+def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> int:
+    """Replace an unpartitioned table's rows via a staging table in the same database; returns the row count."""
     database, _, name = table.rpartition(".")
     staging = f"{database + '.' if database else ''}{name}__staging_{uuid.uuid4().hex[:8]}"
-    rows.write.format("parquet").saveAsTable(staging)
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(staging)
     try:
         target = spark.table(table).columns
         spark.table(staging).select(*target).write.insertInto(table, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    return seen.get["rows"]
 
 
 def update_rows(
@@ -114,11 +116,12 @@ def merge_rows(
     table: str,
     source: DataFrame,
     keys: list[str],
-) -> None:
+) -> int:
     """``MERGE INTO table USING source ON keys``: matches take the source row, others are inserted.
 
     Fails before writing anything if the source holds two different rows for one key.
+    Returns the rows the table holds afterwards.
     """
     src = unique_source(source, keys)
     current = spark.table(table)
-    rewrite_table(spark, table, merged(current, src.select(*current.columns), keys))
+    return rewrite_table(spark, table, merged(current, src.select(*current.columns), keys))

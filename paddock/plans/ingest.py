@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name, race_start, with_lineage
@@ -105,8 +105,14 @@ def shape(name: str, raw: DataFrame, data_source: str, file_date: str | None) ->
 LOG_SCHEMA = "feed STRING, file_date STRING, rows_loaded BIGINT, loaded_at TIMESTAMP"
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count collected while it is written (no second pass over the data)."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def log_load(spark: SparkSession, lake: Lake, feed: str, file_date: str, rows: int | None) -> None:
-    """Record that ``feed`` completed drop ``file_date``."""
+    """Record that ``feed`` completed drop ``file_date``, with the rows its table holds afterwards."""
     entry = spark.createDataFrame([(feed, file_date, rows)], "feed STRING, file_date STRING, rows_loaded BIGINT")
     entry = entry.withColumn("loaded_at", F.current_timestamp())
     entry.write.format("parquet").mode("append").saveAsTable(lake.table("processed", "load_log"))
@@ -125,6 +131,17 @@ def last_loaded(spark: SparkSession, lake: Lake, feed: str, layer: str = "proces
     return row[0]
 
 
+def rows_in(spark: SparkSession, lake: Lake, feed: str) -> int | None:
+    """Rows the feed's table held after its latest completed load, from the load log."""
+    if not lake.exists(spark, "processed", "load_log"):
+        return None
+    row = (
+        spark.table(lake.table("processed", "load_log")).where(F.col("feed") == feed)
+        .orderBy(F.desc("loaded_at")).select("rows_loaded").first()
+    )
+    return None if row is None else row[0]
+
+
 def pending(rows: DataFrame, last: str | None, file_date: str) -> DataFrame:
     """Deliveries after the last completed drop up to ``file_date``; drop ``file_date`` itself is always redone."""
     upto = F.col("file_date") <= F.lit(file_date)
@@ -140,9 +157,9 @@ def ingest_full(spark: SparkSession, source, lake: Lake, name: str, data_source:
     """Replace a processed table whole with one delivery of a feed (circuits, races, constructors,
     pit stops, lap times, qualifying). Races get one folder per season."""
     table = lake.table("processed", name)
-    overwrite_table(shape(name, source.delivery(name, file_date), data_source, file_date), table,
-                    partition_by=PARTITION_COLUMN.get(name))
-    log_load(spark, lake, name, file_date, None)
+    rows, seen = counted(shape(name, source.delivery(name, file_date), data_source, file_date))
+    overwrite_table(rows, table, partition_by=PARTITION_COLUMN.get(name))
+    log_load(spark, lake, name, file_date, seen.get["rows"])
     return table
 
 
@@ -170,16 +187,34 @@ def ingest_results(spark: SparkSession, source, lake: Lake, data_source: str, fi
     table = lake.table("processed", "results")
     last = last_loaded(spark, lake, "results")
     delivered = pending(source.read("results"), last, file_date)
-    shaped = shape("results", latest_results(delivered), data_source, None)
+    shaped, seen = counted(shape("results", latest_results(delivered), data_source, None))
     if last is None:
         overwrite_table(shaped, table, partition_by="race_id")
+        total = seen.get["rows"]
     else:
-        replace_partitions(spark, shaped, table, "race_id")
+        # Rows now stored = rows before - rows of the replaced races + rows written;
+        # only the replaced races' folders are read.
+        race_ids = [r[0] for r in delivered.select("raceId").distinct().collect()]
+        before, replaced = rows_in(spark, lake, "results"), 0
+        if race_ids:
+            replaced = _in_partitions(spark.table(table), "race_id", race_ids).count()
+            replace_partitions(spark, shaped, table, "race_id")
+        written = seen.get["rows"] if race_ids else 0
+        total = None if before is None else before - replaced + written
     record_deliveries(spark, lake, delivered)
-    log_load(spark, lake, "results", file_date, None)
+    log_load(spark, lake, "results", file_date, total)
     return rows_per_race(spark.table(table))
 
 
+def _in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows whose partition column is one of ``values`` (NULL included when listed); prunes folders."""
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 def record_deliveries(spark: SparkSession, lake: Lake, delivered: DataFrame) -> None:
     """Append the distinct (drop, race) pairs of delivered results rows to the manifest."""
     pairs = delivered.select("file_date", F.col("raceId").alias("race_id")).distinct()
@@ -268,13 +303,15 @@ def ingest_drivers(
     todo = check_one_row_per_delivery(pending(source.read("drivers"), last, file_date), "driverId")
     shaped = shape("drivers", latest_drivers(todo), data_source, None)
     if last is None:
+        shaped, seen = counted(shaped)
         overwrite_table(shaped, table)
+        total = seen.get["rows"]
     else:
-        merge_rows(spark, table, shaped, ["driver_id"])
+        total = merge_rows(spark, table, shaped, ["driver_id"])
     # The versioned history serves point-in-time joins (a result meets the driver as its drop knew him).
     history = driver_history(check_one_row_per_delivery(source.deliveries("drivers", file_date), "driverId"))
     overwrite_table(history, lake.table("processed", "driver_history"))
-    log_load(spark, lake, "drivers", file_date, None)
+    log_load(spark, lake, "drivers", file_date, total)
     return table
 
 
@@ -314,10 +351,16 @@ def resume_drop(spark: SparkSession, source, lake: Lake, data_source: str, file_
                 ingest_drivers(spark, source, lake, data_source, file_date, rebuild=True)
             else:
                 ingest_feed(spark, source, lake, name, data_source, file_date)
-        report.append((name, "success", spark.table(lake.table("processed", name)).count()))
+        report.append((name, "success", _table_rows(spark, lake, name)))
     return spark.createDataFrame(report, "feed STRING, status STRING, rows_loaded BIGINT")
 
 
+def _table_rows(spark: SparkSession, lake: Lake, name: str) -> int:
+    """Rows in a processed table: from the load log when it knows, else counted."""
+    rows = rows_in(spark, lake, name)
+    return spark.table(lake.table("processed", name)).count() if rows is None else rows
+
+
 def ingest_drop(spark: SparkSession, source, lake: Lake, data_source: str, file_date: str) -> DataFrame:
     """Load all eight feeds of one drop in order, stopping at the first failure.
 
@@ -334,8 +377,8 @@ def ingest_drop(spark: SparkSession, source, lake: Lake, data_source: str, file_
             report.append((name, "skipped", None))
             continue
         try:
-            table = ingest_feed(spark, source, lake, name, data_source, file_date)
-            report.append((name, "success", spark.table(table).count()))
+            ingest_feed(spark, source, lake, name, data_source, file_date)
+            report.append((name, "success", _table_rows(spark, lake, name)))
         except Exception as err:  # the report carries the failure; later feeds are skipped
             log.warning("feed %s of drop %s failed: %s", name, file_date, err)
             report.append((name, "failed", None))

@@ -122,3 +122,17 @@ def test_standings_refresh_by_drop_equals_full_build(spark):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), table
     names = {r.driver_name for r in spark.table(step.table("presentation", "race_results")).collect()}
     assert names == {"Hov Tor", "Yr Ven", "HOV TOR"}
+
+
+def test_row_counts_in_the_log_match_the_tables(spark):
+    source = _feeds(spark, RESULTS, DRIVERS)
+    lake = fresh_lake(spark, "counts")
+    for drop in DROPS:
+        ingest.ingest_results(spark, source, lake, "test", drop)
+        ingest.ingest_drivers(spark, source, lake, "test", drop)
+        for name in ("results", "drivers"):
+            assert ingest.rows_in(spark, lake, name) == spark.table(lake.table("processed", name)).count()
+    report = {r.feed: (r.status, r.rows_loaded) for r in
+              ingest.ingest_drop(spark, source, fresh_lake(spark, "counts_drop"), "test", DROPS[-1]).collect()}
+    assert report["results"] == ("success", 8)
+    assert report["pit_stops"][0] == "failed" and report["lap_times"][0] == "skipped"
