@@ -167,10 +167,13 @@ def latest_results(rows: DataFrame) -> DataFrame:
     """Keep, for each race, the rows of the latest drop that delivered it (NULL race id is one race).
 
     A drop carries every row of a race it delivers, so this is the state reached by
-    applying the drops one after another. The per-race latest date is a partial
-    (map-side) aggregate; the semi-join then keeps whole deliveries.
+    applying the drops one after another. The distinct (race, drop) pairs are a
+    hash aggregate with map-side combine whose output is tiny (races x drops); the
+    latest drop per race is taken on those pairs, and a semi-join keeps whole
+    deliveries.
     """
-    latest = rows.groupBy("raceId").agg(F.max("file_date").alias("_latest"))
+    deliveries = rows.select("raceId", "file_date").distinct()
+    latest = deliveries.groupBy("raceId").agg(F.max("file_date").alias("_latest"))
     cond = rows["raceId"].eqNullSafe(latest["raceId"]) & (rows["file_date"] == latest["_latest"])
     return rows.join(latest, cond, "left_semi")
 
@@ -239,8 +242,9 @@ def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame) -> DataF
     """
     if not spark.catalog.tableExists(table):
         return rows
-    stored = spark.table(table).groupBy(F.col("race_id").alias("_race")).agg(
-        F.max("file_date").alias("_stored")
+    stored = (
+        spark.table(table).select(F.col("race_id").alias("_race"), "file_date").distinct()
+        .groupBy("_race").agg(F.max("file_date").alias("_stored"))
     )
     joined = rows.join(stored, rows["race_id"].eqNullSafe(stored["_race"]), "left")
     return joined.where(F.col("_stored").isNull() | (F.col("file_date") >= F.col("_stored"))).drop(
@@ -264,11 +268,10 @@ def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_so
 
 def rows_per_race(results: DataFrame) -> DataFrame:
     """Rows stored per race (NULL is one race) and the drop they came from, largest first."""
-    return (
-        results.groupBy("race_id")
-        .agg(F.count("*").alias("rows"), F.max("file_date").alias("file_date"))
-        .orderBy(F.desc("rows"))
-    )
+    # A race's stored rows all come from one drop, so grouping by both keeps one row per race.
+    return results.groupBy("race_id", "file_date").agg(F.count("*").alias("rows")).select(
+        "race_id", "rows", "file_date"
+    ).orderBy(F.desc("rows"))
 
 
 def check_one_row_per_delivery(rows: DataFrame, key: str) -> DataFrame:

@@ -73,11 +73,9 @@ def fastest_lap_per_race(laps: DataFrame) -> DataFrame:
     filtered against it, and only the few winning rows are made distinct.
     """
     timed = laps.where(F.col("milliseconds").isNotNull() & F.col("race_id").isNotNull())
-    best = timed.groupBy("race_id").agg(F.min("milliseconds").alias("_best"))
-    winners = timed.join(best, "race_id").where(F.col("milliseconds") == F.col("_best"))
-    return winners.groupBy("race_id", "driver_id", "lap").agg(
-        F.first("milliseconds").alias("milliseconds"), F.min("time").alias("time")
-    )
+    best = timed.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    winners = timed.join(best, ["race_id", "milliseconds"], "left_semi")
+    return winners.groupBy("race_id", "driver_id", "lap", "milliseconds").agg(F.min("time").alias("time"))
 
 
 def circuit_lap_records(laps: DataFrame, races: DataFrame) -> DataFrame:
