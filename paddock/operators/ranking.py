@@ -46,3 +46,28 @@ def global_rank(df: DataFrame, value: str, rank_name: str = "rank", ranges: int
         )
     )
     return df.join(lookup, df[value].eqNullSafe(lookup["_value"])).drop("_value")
+
+
+def rank_within(df: DataFrame, partition: list[str], order: list[str], rank_name: str = "rank") -> DataFrame:
+    """Standard competition rank of ``order`` (all descending) within ``partition``.
+
+    The window runs over the distinct (partition, order) values with their row
+    counts, not over the rows: a value's rank is one plus the rows of its partition
+    with a greater value. Equal values share a rank; NULLs rank last. The ranks then
+    join back to the rows on equality (NULL-safe), so no task ever sorts all rows of
+    one partition, however large it is.
+    """
+    values = df.groupBy(*partition, *order).agg(F.count("*").alias("_n"))
+    greater = (
+        Window.partitionBy(*partition).orderBy(*[F.desc(c) for c in order])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = values.select(
+        *[F.col(c).alias(f"_k_{c}") for c in partition + order],
+        (F.coalesce(F.sum("_n").over(greater), F.lit(0)) + 1).cast("int").alias(rank_name),
+    )
+    cond = None
+    for c in partition + order:
+        eq = df[c].eqNullSafe(ranks[f"_k_{c}"])
+        cond = eq if cond is None else cond & eq
+    return df.join(ranks, cond).drop(*[f"_k_{c}" for c in partition + order])

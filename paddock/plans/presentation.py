@@ -9,10 +9,11 @@ mid-season has one row per team.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_points
+from paddock.operators.ranking import rank_within
 from paddock.plans.drivers import snapshot_as_of
 
 RACE_RESULTS_COLUMNS = [
@@ -79,10 +80,8 @@ def team_totals(totals: DataFrame) -> DataFrame:
 
 def rank_in_season(totals: DataFrame, keys: list[str]) -> DataFrame:
     """Standard competition rank (1, 1, 3) within a season: points first, then wins."""
-    season = Window.partitionBy("race_year").orderBy(F.desc("total_points"), F.desc("wins"))
-    return totals.withColumn("rank", F.rank().over(season)).select(
-        *keys, "total_points", "wins", "rank", "race_year"
-    )
+    ranked = rank_within(totals, ["race_year"], ["total_points", "wins"])
+    return ranked.select(*keys, "total_points", "wins", "rank", "race_year")
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ formed, however large a field is.
 Seasons are applied in date order: the races of a season are rated from the
 ratings at the start of that season and a driver's changes are summed, then the
 next season starts from the result. The number of passes is the number of
-seasons (a calendar bound, not a data bound); after each pass the ratings are
-checkpointed to the shared checkpoint folder to cut the lineage.
+seasons (a calendar bound, not a data bound). The rated entries are written once,
+one folder per season, so each pass reads only its season; each pass writes the
+ratings it produces, which cuts the lineage. Both live in a new folder under the
+session's shared folder.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,27 +50,32 @@ def season_changes(entries: DataFrame, ratings: DataFrame, k: float = K_FACTOR)
     )
 
 
-def driver_ratings(results: DataFrame, races: DataFrame, k: float = K_FACTOR) -> DataFrame:
-    """Rating of every driver after each season it raced: race_year, driver_id, races, change, rating."""
-    entries = rated_entries(results, races)
+def driver_ratings(results: DataFrame, races: DataFrame, folder: str, k: float = K_FACTOR) -> DataFrame:
+    """Rating of every driver after each season it raced: race_year, driver_id, races, change, rating.
+
+    ``folder`` must be new; the entries and each season's ratings are written under it.
+    """
+    spark = results.sparkSession
+    entries_path = f"{folder}/entries"
+    rated_entries(results, races).write.partitionBy("race_year").parquet(entries_path)
+    entries = spark.read.parquet(entries_path)
     seasons = sorted(r[0] for r in entries.select("race_year").distinct().collect())
-    spark = entries.sparkSession
     ratings = spark.createDataFrame([], "driver_id BIGINT, rating DOUBLE")
-    history = []
     for year in seasons:
         changes = season_changes(entries.where(F.col("race_year") == year), ratings, k)
         after = ratings.join(changes, "driver_id", "full").select(
+            F.lit(year).cast("int").alias("race_year"),
             "driver_id",
-            (F.coalesce("rating", F.lit(BASE_RATING)) + F.coalesce("change", F.lit(0.0))).alias("rating"),
-            F.col("change"),
             F.col("races"),
-        ).checkpoint()
-        history.append(
-            after.where(F.col("races").isNotNull()).select(
-                F.lit(year).cast("int").alias("race_year"), "driver_id", "races", "change", "rating"
-            )
+            F.col("change"),
+            (F.coalesce("rating", F.lit(BASE_RATING)) + F.coalesce("change", F.lit(0.0))).alias("rating"),
         )
-        ratings = after.select("driver_id", "rating")
-    if not history:
-        return spark.createDataFrame([], "race_year INT, driver_id BIGINT, races BIGINT, change DOUBLE, rating DOUBLE")
-    return reduce(DataFrame.unionByName, history)
+        season_path = f"{folder}/ratings/race_year={year}"
+        after.drop("race_year").write.parquet(season_path)
+        ratings = spark.read.parquet(season_path).select("driver_id", "rating")
+    history = spark.read.parquet(f"{folder}/ratings") if seasons else spark.createDataFrame(
+        [], "driver_id BIGINT, races BIGINT, change DOUBLE, rating DOUBLE, race_year INT"
+    )
+    return history.where(F.col("races").isNotNull()).select(
+        F.col("race_year").cast("int").alias("race_year"), "driver_id", "races", "change", "rating"
+    )

@@ -120,9 +120,11 @@ def approx_lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def driver_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every driver's rating after each season, updated season by season in date order."""
     from paddock.plans.ratings import driver_ratings
+    from paddock.session import work_folder
 
     v = as_of_latest(spark, tables_dir)
-    return driver_ratings(v.processed("results").dropDuplicates(_result_fields(v)), v.processed("races"))
+    results = v.processed("results").dropDuplicates(_result_fields(v))
+    return driver_ratings(results, v.processed("races"), work_folder(spark, "ratings"))
 
 
 def finish_position_model(spark: SparkSession, tables_dir: str, first_test_season: int = 2018) -> DataFrame:

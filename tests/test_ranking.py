@@ -27,3 +27,16 @@ def test_rank_with_ties_and_nulls(spark):
 def test_rank_of_one_value_and_all_equal(spark):
     _check(spark, [4.0], 8)
     _check(spark, [2.0] * 50, 8)
+
+
+def test_rank_within_partitions_matches_window(spark):
+    from paddock.operators.ranking import rank_within
+
+    rng = random.Random(8)
+    rows = [(rng.choice([None, 1, 2, 3]), rng.choice([None, 0.0, 1.5, 2.0, 9.0]), rng.choice([None, 0, 1, 2]), i)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "season INT, points DOUBLE, wins INT, id INT")
+    got = {r.id: r.rank for r in rank_within(df, ["season"], ["points", "wins"]).collect()}
+    w = Window.partitionBy("season").orderBy(F.desc("points"), F.desc("wins"))
+    want = {r.id: r.rank for r in df.withColumn("rank", F.rank().over(w)).collect()}
+    assert got == want
