@@ -200,3 +200,50 @@ def lap_count_reconciliation(laps: DataFrame, results: DataFrame) -> DataFrame:
     both = recorded.join(stated, ["race_id", "driver_id"], "full")
     differs = ~F.col("lap_rows").eqNullSafe(F.col("result_laps").cast("bigint"))
     return both.where(differs).select("race_id", "driver_id", "lap_rows", "result_laps")
+
+
+# A stop duration as delivered: seconds ("23.456"), or minutes and seconds under a red flag ("16:44.525").
+SECONDS_REGEX = r"^(\d+)\.(\d{1,3})$"
+MINUTES_REGEX = r"^(\d+):(\d{2})\.(\d{1,3})$"
+
+
+def pit_stop_durations(pit_stops: DataFrame) -> DataFrame:
+    """Stop durations parsed from their text, flagged when given in minutes (a red-flag stop).
+
+    ``duration_ms`` is NULL for text in neither form (``\\N``); ``agrees`` compares it
+    with the delivered milliseconds.
+    """
+    text = F.trim(F.col("duration"))
+
+    def frac(regex: str, group: int):
+        return F.rpad(F.regexp_extract(text, regex, group), 3, "0").cast("int")
+
+    seconds = F.regexp_extract(text, SECONDS_REGEX, 1).cast("int") * 1000 + frac(SECONDS_REGEX, 2)
+    minutes = (
+        F.regexp_extract(text, MINUTES_REGEX, 1).cast("int") * 60000
+        + F.regexp_extract(text, MINUTES_REGEX, 2).cast("int") * 1000
+        + frac(MINUTES_REGEX, 3)
+    )
+    red_flag = text.rlike(MINUTES_REGEX)
+    duration_ms = F.when(text.rlike(SECONDS_REGEX), seconds).when(red_flag, minutes)
+    return pit_stops.dropDuplicates().select(
+        "race_id", "driver_id", "stop", "lap", "duration",
+        duration_ms.cast("int").alias("duration_ms"),
+        F.coalesce(red_flag, F.lit(False)).alias("red_flag"),
+        "milliseconds",
+        duration_ms.eqNullSafe(F.col("milliseconds")).alias("agrees"),
+    )
+
+
+def qualifying_to_race_pace(qualifying: DataFrame, laps: DataFrame) -> DataFrame:
+    """Per race and driver: best qualifying time, best race lap, and the race lap as a share of it."""
+    quali = qualifying_best_times(qualifying).where(F.col("best_ms").isNotNull()).groupBy(
+        "race_id", "driver_id"
+    ).agg(F.min("best_ms").alias("qualifying_ms"))
+    race = laps.where(F.col("milliseconds").isNotNull()).groupBy("race_id", "driver_id").agg(
+        F.min("milliseconds").alias("race_lap_ms")
+    )
+    return quali.join(race, ["race_id", "driver_id"]).select(
+        "race_id", "driver_id", "qualifying_ms", "race_lap_ms",
+        F.round(F.col("race_lap_ms") / F.col("qualifying_ms"), 6).alias("race_to_qualifying"),
+    )

@@ -136,3 +136,18 @@ def finish_position_model(spark: SparkSession, tables_dir: str, first_test_seaso
     data = model.features(v.processed("results"), qualifying, v.processed("races"))
     predictions, _ = model.train_and_predict(data, first_test_season)
     return predictions
+
+
+def pit_stop_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct pit stop with its duration in milliseconds and a red-flag mark."""
+    stops = as_of_latest(spark, tables_dir).processed("pit_stops").select(
+        "race_id", "driver_id", "stop", "lap", "time", "duration", "milliseconds"
+    )
+    return reports.pit_stop_durations(stops).drop("time")
+
+
+def qualifying_to_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best qualifying time against best race lap per race and driver."""
+    v = as_of_latest(spark, tables_dir)
+    qualifying = v.processed("qualifying").drop("data_source", "file_date", "ingestion_date")
+    return reports.qualifying_to_race_pace(qualifying, v.processed("lap_times"))
