@@ -140,15 +140,16 @@ def replace_partitions(
     if sorted(target) != sorted(df.columns):
         raise ValueError(f"columns of {table} are {target}, delivery has {df.columns}")
     emptied = []
-    if delivered is not None:
-        # Partition values, not rows: one per folder the delivery empties. Found before
-        # the write, because ``df`` may itself be derived from the target table.
+    if isinstance(delivered, list):
         kept = {r[0] for r in df.select(column).distinct().collect()}
-        touched = (
-            set(delivered) if isinstance(delivered, list)
-            else {r[0] for r in delivered.select(column).distinct().collect()}
-        )
-        emptied = sorted(touched - kept, key=lambda v: (v is None, v))
+        emptied = sorted(set(delivered) - kept, key=lambda v: (v is None, v))
+    elif delivered is not None:
+        # Only the emptied partition values reach the driver. Found before the write,
+        # because ``df`` may itself be derived from the target table.
+        kept = df.select(F.col(column).alias("_kept")).distinct()
+        touched = delivered.select(F.col(column).alias("_touched")).distinct()
+        gone = touched.join(kept, touched["_touched"].eqNullSafe(kept["_kept"]), "left_anti")
+        emptied = [r[0] for r in gone.collect()]
     with partitioned_write(spark, dynamic=True):
         _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=True)
     drop_partitions(spark, table, column, emptied)

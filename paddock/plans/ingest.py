@@ -227,7 +227,10 @@ def record_deliveries(spark: SparkSession, lake: Lake, delivered: DataFrame) ->
 def delivered_races(spark: SparkSession, lake: Lake, last: str | None, file_date: str) -> list:
     """Race ids delivered by the drops after ``last`` up to ``file_date`` (and by ``file_date`` itself).
 
-    Partition values, one per race, read from the manifest rather than the results.
+    Partition values, one per race, read from the small manifest rather than the
+    results. Given to a filter as literals, they let the catalog prune the
+    race-partitioned tables before any folder is listed; a join-based (dynamic)
+    pruning would list every race's folder first.
     """
     manifest = spark.table(lake.table("processed", "results_manifest"))
     return [r[0] for r in pending(manifest, last, file_date).select("race_id").distinct().collect()]
