@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.operators.writers import overwrite_table
 from paddock.plans import analysis
 from paddock.queries import as_of_latest, new_lake
 
@@ -32,14 +33,14 @@ def dominant_teams_era(spark: SparkSession, tables_dir: str, first: int = analys
 
 def dominant_driver_ranking(spark: SparkSession, tables_dir: str,
                             min_races: int = analysis.DRIVER_MIN_RACES) -> DataFrame:
-    """The ranking, published as a view in the presentation layer of a fresh lake."""
+    """The ranking over a stored calculated table, published as a view every session of the
+    application can read (``global_temp``); returned as read through that view."""
     lake = new_lake(spark, "ranking")
-    ranking = analysis.dominant_driver_ranking(_calculated(spark, tables_dir), min_races)
-    view = lake.table("presentation", "dominant_driver_ranking")
-    ranking.createOrReplaceTempView(view.replace(".", "__"))
-    spark.sql(f"CREATE OR REPLACE TEMP VIEW {view.replace('.', '__')}_published AS "
-              f"SELECT * FROM {view.replace('.', '__')}")
-    return spark.table(f"{view.replace('.', '__')}_published")
+    table = lake.table("presentation", "calculated_race_results")
+    overwrite_table(as_of_latest(spark, tables_dir).calculated_race_results(), table)
+    name = f"dominant_driver_ranking_{lake.tag}"
+    analysis.dominant_driver_ranking(spark.table(table), min_races).createOrReplaceGlobalTempView(name)
+    return spark.table(f"global_temp.{name}")
 
 
 def dominant_driver_trend(spark: SparkSession, tables_dir: str, k: int = 10,

@@ -75,11 +75,10 @@ def ingest_drop(spark: SparkSession, tables_dir: str, data_source: str = DEFAULT
 
 
 def drop_audit(spark: SparkSession, tables_dir: str, file_date: str = "2021-03-28") -> DataFrame:
-    """Rows per race in one delivered results drop, read with the schema stored in the data itself."""
-    delivered = spark.read.parquet(f"{tables_dir.rstrip('/')}/results.parquet")
+    """Rows per race in one delivered results drop, read with the schema the data itself carries."""
+    delivered = feeds(spark, tables_dir).explore("results", file_date)
     return (
-        delivered.filter(F.col("file_date") == F.lit(file_date))
-        .groupBy(F.col("raceId").cast("bigint").alias("race_id"))
+        delivered.groupBy(F.col("raceId").cast("bigint").alias("race_id"))
         .agg(F.count("*").alias("rows"))
         .orderBy(F.desc("rows"))
     )

@@ -152,6 +152,18 @@ class FolderFeeds:
     def deliveries(self, name: str, up_to: str) -> DataFrame:
         return self.read(name).filter(F.col("file_date") <= F.lit(up_to))
 
+    def explore(self, name: str, file_date: str) -> DataFrame:
+        """One drop of a feed read with a schema inferred from the data (for exploration, not loading).
+
+        Inferred columns come back in alphabetical order, and a field holding a text
+        marker becomes a string column.
+        """
+        feed = FEEDS[name]
+        path = self.location(name, file_date)
+        if feed.fmt in ("jsonl", "json_array"):
+            return self.spark.read.option("multiLine", feed.fmt == "json_array").json(path)
+        return self.spark.read.option("header", feed.fmt == "csv").option("inferSchema", True).csv(path)
+
 
 class TableFeeds:
     """Feeds as one Parquet table each (``<folder>/<feed>.parquet``); dated feeds carry ``file_date``."""
@@ -181,6 +193,11 @@ class TableFeeds:
     def deliveries(self, name: str, up_to: str) -> DataFrame:
         return self.read(name).filter(F.col("file_date") <= F.lit(up_to))
 
+    def explore(self, name: str, file_date: str) -> DataFrame:
+        """One drop of a feed with the schema stored in its files (no declared schema)."""
+        df = self.spark.read.parquet(self.location(name))
+        return df.filter(F.col("file_date") == F.lit(file_date)) if name in DATED else df
+
 
 def drop_dates(source, name: str = "results", up_to: str | None = None) -> list[str]:
     """The distinct drop dates of a dated feed, ascending.

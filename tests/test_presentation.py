@@ -115,3 +115,19 @@ def test_trend_keeps_ties_at_the_cut(spark):
     ranking = analysis.dominant_driver_ranking(calc, min_races=1)
     trend = analysis.dominant_driver_trend(calc, ranking, k=2).collect()
     assert sorted(r.driver_name for r in trend) == ["A", "B", "C"]
+
+
+def test_dominance_views_match_frames(spark):
+    from paddock.lake import fresh_lake
+    from paddock.operators.writers import overwrite_table
+    from paddock.plans.publish import publish_dominance_views
+
+    lake = fresh_lake(spark, "views")
+    calc = _calculated(spark)
+    overwrite_table(calc, lake.table("presentation", "calculated_race_results"))
+    drivers_view, teams_view = publish_dominance_views(spark, lake, driver_min_races=2, team_min_races=2)
+    assert spark.catalog.getTable(drivers_view).tableType == "VIEW"
+    assert [tuple(r) for r in spark.table(teams_view).collect()] == [
+        tuple(r) for r in analysis.dominant_teams(calc, min_races=2).collect()]
+    assert sorted(map(tuple, spark.table(drivers_view).collect())) == sorted(
+        map(tuple, analysis.dominant_drivers(calc, min_races=2).collect()))

@@ -113,3 +113,12 @@ def test_full_name_is_null_when_a_part_is_null(spark):
 def test_lap_time_text_to_milliseconds(spark):
     df = spark.createDataFrame([(t,) for t in ("1:23.456", " 12:03.001 ", "", "\\N", "1:2.3", None)], "t STRING")
     assert [r[0] for r in df.select(lap_time_ms(F.col("t"))).collect()] == [83456, 723001, None, None, None, None]
+
+
+def test_explore_infers_a_drop_schema(spark):
+    root = tempfile.mkdtemp(prefix="feeds-")
+    lines = [{"resultId": 1, "raceId": 3, "position": 1}, {"resultId": 2, "raceId": 3, "position": "\\N"}]
+    _write(f"{root}/2021-03-28/results.json", "\n".join(json.dumps(x) for x in lines))
+    df = FolderFeeds(spark, root).explore("results", "2021-03-28")
+    assert df.columns == ["position", "raceId", "resultId"]
+    assert dict(df.dtypes)["position"] == "string"
