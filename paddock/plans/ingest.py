@@ -236,17 +236,19 @@ def delivered_races(spark: SparkSession, lake: Lake, last: str | None, file_date
     return [r[0] for r in pending(manifest, last, file_date).select("race_id").distinct().collect()]
 
 
-def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame, race_ids: list) -> DataFrame:
     """Keep the races of ``rows`` whose drop is at least as new as the drop already stored for them.
 
-    ``rows`` holds one delivery per race (see ``latest_results``). Applying only
-    these makes loading commutative: deliveries may arrive late, twice or in any
-    order and the table still ends with each race's newest delivery.
+    ``rows`` holds one delivery per race (see ``latest_results``) and ``race_ids`` its
+    races. Applying only these makes loading commutative: deliveries may arrive
+    late, twice or in any order and the table still ends with each race's newest
+    delivery. Only the folders of ``race_ids`` are read from the stored table.
     """
     if not spark.catalog.tableExists(table):
         return rows
     stored = (
-        spark.table(table).select(F.col("race_id").alias("_race"), "file_date").distinct()
+        _in_partitions(spark.table(table), "race_id", race_ids)
+        .select(F.col("race_id").alias("_race"), "file_date").distinct()
         .groupBy("_race").agg(F.max("file_date").alias("_stored"))
     )
     joined = rows.join(stored, rows["race_id"].eqNullSafe(stored["_race"]), "left")
@@ -261,11 +263,17 @@ def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_so
     Returns the race ids whose partitions were replaced (partition values, one per race).
     """
     table = lake.table("processed", "results")
+    incoming = [r[0] for r in delivered.select("raceId").distinct().collect()]
+    if not incoming:
+        return []
     shaped = shape("results", latest_results(delivered), data_source, None)
-    fresh = newer_than_stored(spark, table, shaped)
-    race_ids = [r[0] for r in fresh.select("race_id").distinct().collect()]
-    if race_ids:
-        replace_partitions(spark, fresh, table, "race_id")
+    fresh = newer_than_stored(spark, table, shaped, incoming).persist()
+    try:
+        race_ids = [r[0] for r in fresh.select("race_id").distinct().collect()]
+        if race_ids:
+            replace_partitions(spark, fresh, table, "race_id")
+    finally:
+        fresh.unpersist()
     return race_ids
 
 
