@@ -91,15 +91,26 @@ def write_external(df: DataFrame, table: str, path: str, partition_by: str | Non
         writer.partitionBy(partition_by).saveAsTable(table)
 
 
-def register_location(spark: SparkSession, table: str, path: str, partitioned: bool = False) -> DataFrame:
+def register_location(
+    spark: SparkSession, table: str, path: str, partitions: dict[str, str] | None = None
+) -> DataFrame:
     """Expose existing Parquet files as a catalog table using their own schema.
 
-    Partition columns are recovered from folder names (``race_id=17``); the
+    ``partitions`` names the folder-level columns (``race_id=17``) with their types;
+    folder names carry no type, so it is declared rather than guessed. The
     partitions themselves are then registered with ``recoverPartitions``.
     """
-    spark.catalog.createTable(table, path=path, source="parquet")
-    if partitioned:
-        spark.catalog.recoverPartitions(table)
+    if not partitions:
+        spark.catalog.createTable(table, path=path, source="parquet")
+        return spark.table(table)
+    files = spark.read.parquet(path).schema
+    data = [f"`{f.name}` {f.dataType.simpleString()}" for f in files.fields if f.name not in partitions]
+    parts = [f"`{name}` {kind}" for name, kind in partitions.items()]
+    spark.sql(
+        f"CREATE TABLE {table} ({', '.join(data + parts)}) USING parquet "
+        f"PARTITIONED BY ({', '.join(f'`{n}`' for n in partitions)}) LOCATION '{path}'"
+    )
+    spark.catalog.recoverPartitions(table)
     return spark.table(table)
 
 
