@@ -114,6 +114,19 @@ def register_location(
     return spark.table(table)
 
 
+def in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Rows whose partition column is one of ``values`` (NULL included when listed).
+
+    A filter of literals on the partition column lets the catalog prune folders
+    before any file is listed or opened.
+    """
+    known = [v for v in values if v is not None]
+    cond = F.col(column).isin(known) if known else F.lit(False)
+    if len(known) < len(values):
+        cond = cond | F.col(column).isNull()
+    return df.where(cond)
+
+
 def _literal(value) -> str:
     if value is None:
         return "NULL"

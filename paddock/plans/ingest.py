@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import full_name, race_start, with_lineage
 from paddock.lake import Lake
 from paddock.operators.mutations import DuplicateKeyError, merge_rows
-from paddock.operators.writers import overwrite_table, replace_partitions
+from paddock.operators.writers import in_partitions, overwrite_table, replace_partitions
 from paddock.plans.drivers import driver_history
 from paddock.sources.feeds import LOAD_ORDER
 
@@ -102,8 +102,6 @@ def shape(name: str, raw: DataFrame, data_source: str, file_date: str | None) ->
 
 # ----------------------------------------------------------------------------- load log
 
-LOG_SCHEMA = "feed STRING, file_date STRING, rows_loaded BIGINT, loaded_at TIMESTAMP"
-
 
 def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     """``df`` with a row count collected while it is written (no second pass over the data)."""
@@ -200,7 +198,7 @@ def ingest_results(spark: SparkSession, source, lake: Lake, data_source: str, fi
         race_ids = [r[0] for r in delivered.select("raceId").distinct().collect()]
         before, replaced = rows_in(spark, lake, "results"), 0
         if race_ids:
-            replaced = _in_partitions(spark.table(table), "race_id", race_ids).count()
+            replaced = in_partitions(spark.table(table), "race_id", race_ids).count()
             replace_partitions(spark, shaped, table, "race_id")
         written = seen.get["rows"] if race_ids else 0
         total = None if before is None else before - replaced + written
@@ -209,15 +207,6 @@ def ingest_results(spark: SparkSession, source, lake: Lake, data_source: str, fi
     return rows_per_race(spark.table(table))
 
 
-def _in_partitions(df: DataFrame, column: str, values: list) -> DataFrame:
-    """Rows whose partition column is one of ``values`` (NULL included when listed); prunes folders."""
-    known = [v for v in values if v is not None]
-    cond = F.col(column).isin(known) if known else F.lit(False)
-    if len(known) < len(values):
-        cond = cond | F.col(column).isNull()
-    return df.where(cond)
-
-
 def record_deliveries(spark: SparkSession, lake: Lake, delivered: DataFrame) -> None:
     """Append the distinct (drop, race) pairs of delivered results rows to the manifest."""
     pairs = delivered.select("file_date", F.col("raceId").alias("race_id")).distinct()
@@ -247,7 +236,7 @@ def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame, race_ids
     if not spark.catalog.tableExists(table):
         return rows
     stored = (
-        _in_partitions(spark.table(table), "race_id", race_ids)
+        in_partitions(spark.table(table), "race_id", race_ids)
         .select(F.col("race_id").alias("_race"), "file_date").distinct()
         .groupBy("_race").agg(F.max("file_date").alias("_stored"))
     )
