@@ -18,6 +18,9 @@ from paddock.session import work_folder
 
 LAYERS = ("raw", "processed", "presentation")
 
+# Databases this process created, the only ones ``Lake.reset`` may empty.
+_CREATED: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -38,17 +41,23 @@ class Lake:
     def create(self, spark: SparkSession, *layers: str) -> None:
         """Create the layers' databases if missing; idempotent."""
         for layer in layers or LAYERS:
-            spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
-                f"LOCATION '{self.location(layer)}'"
-            )
+            name = self.database(layer)
+            if not spark.catalog.databaseExists(name):
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{self.location(layer)}'")
+                _CREATED.add(name)
 
     def reset(self, spark: SparkSession, layer: str) -> None:
         """Empty a layer before a full reload: drop its database with every table, then recreate it.
 
-        Managed tables lose their files; tables registered over outside folders keep them.
+        Managed tables lose their files; tables registered over outside folders keep
+        them. Only a layer this process created can be reset; any other is refused,
+        so a reset never deletes data someone else put there.
         """
-        spark.sql(f"DROP DATABASE IF EXISTS {self.database(layer)} CASCADE")
+        name = self.database(layer)
+        if spark.catalog.databaseExists(name) and name not in _CREATED:
+            raise PermissionError(f"{name} was not created by this process; drop it yourself to reset it")
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+        _CREATED.discard(name)
         self.create(spark, layer)
 
     def exists(self, spark: SparkSession, layer: str, name: str) -> bool:

@@ -123,3 +123,16 @@ def test_dropping_tables_keeps_only_external_files(spark, lake):
     spark.sql(f"DROP TABLE {external}")
     assert not os.path.exists(managed_folder)
     assert spark.read.parquet(folder).count() == 1
+
+
+def test_reset_empties_only_layers_made_here(spark, lake):
+    table = lake.table("processed", "results")
+    overwrite_table(spark.createDataFrame([(1, 1, 25.0, 10)], SCHEMA), table)
+    lake.reset(spark, "processed")
+    assert not spark.catalog.tableExists(table)
+    assert spark.catalog.databaseExists(lake.database("processed"))
+    from paddock.lake import Lake
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS processed_foreign_made")
+    with pytest.raises(PermissionError):
+        Lake(root=lake.root, tag="foreign_made").reset(spark, "processed")
