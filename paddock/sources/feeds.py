@@ -106,10 +106,9 @@ DATED = ("drivers", "results")
 def read_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read delivered files of one feed with its declared schema (PERMISSIVE: bad fields become NULL)."""
     reader = spark.read.schema(feed.struct)
-    if feed.fmt == "csv":
-        return reader.option("header", True).csv(path)
-    if feed.fmt == "csv_split":
-        return reader.option("header", False).csv(path)
+    if feed.fmt in ("csv", "csv_split"):
+        # Quoted fields double an embedded quote; backslashes (as in the \N marker) are literal.
+        return reader.option("header", feed.fmt == "csv").option("escape", '"').csv(path)
     if feed.fmt == "jsonl":
         return reader.json(path)
     if feed.fmt == "json_array":
