@@ -14,8 +14,8 @@ from paddock.lake import Lake
 from paddock.sources.feeds import DATED, FEEDS, LOAD_ORDER, FolderFeeds, TableFeeds
 
 _FILE_OPTIONS = {
-    "csv": ("csv", "header 'true'"),
-    "csv_split": ("csv", "header 'false'"),
+    "csv": ("csv", "header 'true', escape '\"'"),
+    "csv_split": ("csv", "header 'false', escape '\"'"),
     "jsonl": ("json", ""),
     "json_array": ("json", "multiLine 'true'"),
 }

@@ -112,3 +112,16 @@ def test_loading_files_equals_loading_tables(spark, sf0001, delivered):
         a = spark.table(by_files.table("processed", name)).drop("ingestion_date")
         b = spark.table(by_tables.table("processed", name)).drop("ingestion_date")
         assert sorted(map(str, a.collect())) == sorted(map(str, b.collect())), name
+
+
+def test_raw_layer_counts_delivered_files(spark, delivered):
+    from paddock.sources.raw_layer import register_raw_layer
+
+    root, dates = delivered
+    lake = fresh_lake(spark, "raw_files")
+    tables = register_raw_layer(spark, lake, FolderFeeds(spark, root))
+    counts = {t.split(".")[-1]: spark.table(t).count() for t in tables}
+    files = FolderFeeds(spark, root)
+    for name, feed in FEEDS.items():
+        assert counts[name] == files.read(name).count(), name
+    assert spark.table(lake.table("raw", "drivers")).select("name.forename").where("forename IS NULL").count() == 0
