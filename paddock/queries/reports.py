@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import reports
+from paddock.plans import model, reports
+from paddock.plans.ratings import driver_ratings
 from paddock.queries import as_of_latest
+from paddock.session import work_folder
 
 
 def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,9 +121,6 @@ def approx_lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def driver_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every driver's rating after each season, updated season by season in date order."""
-    from paddock.plans.ratings import driver_ratings
-    from paddock.session import work_folder
-
     v = as_of_latest(spark, tables_dir)
     results = v.processed("results").dropDuplicates(_result_fields(v))
     return driver_ratings(results, v.processed("races"), work_folder(spark, "ratings"))
@@ -129,8 +128,6 @@ def driver_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def finish_position_model(spark: SparkSession, tables_dir: str, first_test_season: int = 2018) -> DataFrame:
     """Held-out predictions of finishing place (seasons from ``first_test_season`` on)."""
-    from paddock.plans import model
-
     v = as_of_latest(spark, tables_dir)
     qualifying = v.processed("qualifying").drop("data_source", "file_date", "ingestion_date")
     data = model.features(v.processed("results"), qualifying, v.processed("races"))
