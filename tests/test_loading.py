@@ -136,3 +136,22 @@ def test_row_counts_in_the_log_match_the_tables(spark):
               ingest.ingest_drop(spark, source, fresh_lake(spark, "counts_drop"), "test", DROPS[-1]).collect()}
     assert report["results"] == ("success", 8)
     assert report["pit_stops"][0] == "failed" and report["lap_times"][0] == "skipped"
+
+
+def test_empty_drop_changes_no_presentation_table(spark):
+    source = _feeds(spark, RESULTS, DRIVERS)
+    lake = fresh_lake(spark, "empty_drop")
+    for name in ("circuits", "races", "constructors", "drivers", "results"):
+        ingest.ingest_feed(spark, source, lake, name, "test", DROPS[-1])
+    publish.refresh_race_results(spark, lake, DROPS[-1])
+    publish.refresh_standings(spark, lake, DROPS[-1])
+    tables = ("race_results", "driver_standings", "constructor_standings")
+    before = {t: sorted(map(tuple, spark.table(lake.table("presentation", t)).drop("created_date").collect()))
+              for t in tables}
+    quiet = "2021-05-02"  # a drop date with no results delivered
+    ingest.ingest_results(spark, source, lake, "test", quiet)
+    publish.refresh_race_results(spark, lake, quiet)
+    publish.refresh_standings(spark, lake, quiet)
+    for t in tables:
+        after = sorted(map(tuple, spark.table(lake.table("presentation", t)).drop("created_date").collect()))
+        assert after == before[t], t
