@@ -188,19 +188,13 @@ def ingest_results(spark: SparkSession, source, lake: Lake, data_source: str, fi
     table = lake.table("processed", "results")
     last = last_loaded(spark, lake, "results")
     delivered = pending(source.read("results"), last, file_date)
-    shaped, seen = counted(shape("results", latest_results(delivered), data_source, None))
     if last is None:
+        shaped, seen = counted(shape("results", latest_results(delivered), data_source, None))
         overwrite_table(shaped, table, partition_by="race_id")
         total = seen.get["rows"]
     else:
-        # Rows now stored = rows before - rows of the replaced races + rows written;
-        # only the replaced races' folders are read.
-        race_ids = [r[0] for r in delivered.select("raceId").distinct().collect()]
-        before, replaced = rows_in(spark, lake, "results"), 0
-        if race_ids:
-            replaced = in_partitions(spark.table(table), "race_id", race_ids).count()
-            replace_partitions(spark, shaped, table, "race_id")
-        written = seen.get["rows"] if race_ids else 0
+        before = rows_in(spark, lake, "results")
+        _, written, replaced = _apply_results(spark, table, delivered, data_source)
         total = None if before is None else before - replaced + written
     record_deliveries(spark, lake, delivered)
     log_load(spark, lake, "results", file_date, total)
@@ -246,23 +240,36 @@ def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame, race_ids
     )
 
 
-def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_source: str) -> list:
-    """Apply delivered results rows (any drops, any order) to the processed results table.
+def _apply_results(spark: SparkSession, table: str, delivered: DataFrame, data_source: str) -> tuple[list, int, int]:
+    """Replace the races of ``delivered`` whose delivery is at least as new as the stored one.
 
-    Returns the race ids whose partitions were replaced (partition values, one per race).
+    Returns the replaced race ids (partition values), the rows written and the rows
+    the replaced races held before; only those races' folders are read.
     """
-    table = lake.table("processed", "results")
     incoming = [r[0] for r in delivered.select("raceId").distinct().collect()]
     if not incoming:
-        return []
+        return [], 0, 0
     shaped = shape("results", latest_results(delivered), data_source, None)
     fresh = newer_than_stored(spark, table, shaped, incoming).persist()
     try:
         race_ids = [r[0] for r in fresh.select("race_id").distinct().collect()]
-        if race_ids:
-            replace_partitions(spark, fresh, table, "race_id")
+        if not race_ids:
+            return [], 0, 0
+        replaced = in_partitions(spark.table(table), "race_id", race_ids).count() \
+            if spark.catalog.tableExists(table) else 0
+        rows, seen = counted(fresh)
+        replace_partitions(spark, rows, table, "race_id")
+        return race_ids, seen.get["rows"], replaced
     finally:
         fresh.unpersist()
+
+
+def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_source: str) -> list:
+    """Apply delivered results rows (any drops, any order) to the processed results table.
+
+    Returns the race ids whose partitions were replaced (partition values, one per race).
+    """
+    race_ids, _, _ = _apply_results(spark, lake.table("processed", "results"), delivered, data_source)
     return race_ids
 
 
@@ -310,9 +317,15 @@ def ingest_drivers(
         overwrite_table(shaped, table)
         total = seen.get["rows"]
     else:
-        total = merge_rows(spark, table, shaped, ["driver_id"])
+        # An older delivery never replaces a newer one (a replayed drop changes nothing).
+        stored = spark.table(table).select(F.col("driver_id").alias("_driver"), F.col("file_date").alias("_stored"))
+        newer = shaped.join(stored, shaped["driver_id"] == stored["_driver"], "left").where(
+            F.col("_stored").isNull() | (F.col("file_date") >= F.col("_stored"))
+        ).drop("_driver", "_stored")
+        total = merge_rows(spark, table, newer, ["driver_id"])
     # The versioned history serves point-in-time joins (a result meets the driver as its drop knew him).
-    history = driver_history(check_one_row_per_delivery(source.deliveries("drivers", file_date), "driverId"))
+    newest = max(file_date, last) if last else file_date
+    history = driver_history(check_one_row_per_delivery(source.deliveries("drivers", newest), "driverId"))
     overwrite_table(history, lake.table("processed", "driver_history"))
     log_load(spark, lake, "drivers", file_date, total)
     return table

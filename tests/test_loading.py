@@ -155,3 +155,21 @@ def test_empty_drop_changes_no_presentation_table(spark):
     for t in tables:
         after = sorted(map(tuple, spark.table(lake.table("presentation", t)).drop("created_date").collect()))
         assert after == before[t], t
+
+
+def test_replaying_an_older_drop_undoes_nothing(spark):
+    source = _feeds(spark, RESULTS, DRIVERS)
+    lake = fresh_lake(spark, "old_replay")
+    for drop in DROPS:
+        ingest.ingest_results(spark, source, lake, "test", drop)
+        ingest.ingest_drivers(spark, source, lake, "test", drop)
+    cols = ["result_id", "race_id", "position", "points", "file_date"]
+    results = _state(spark, lake, "results", cols)
+    drivers = _state(spark, lake, "drivers", ["driver_id", "name", "file_date"])
+    history = _state(spark, lake, "driver_history", ["driver_id", "name", "valid_from"])
+    ingest.ingest_results(spark, source, lake, "test", DROPS[1])
+    ingest.ingest_drivers(spark, source, lake, "test", DROPS[0])
+    assert _state(spark, lake, "results", cols) == results
+    assert _state(spark, lake, "drivers", ["driver_id", "name", "file_date"]) == drivers
+    assert _state(spark, lake, "driver_history", ["driver_id", "name", "valid_from"]) == history
+    assert ingest.rows_in(spark, lake, "results") == len(results)
