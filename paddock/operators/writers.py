@@ -49,12 +49,17 @@ def partitioned_write(spark: SparkSession, dynamic: bool = False):
 
     The rows are rebalanced by the partition column, so every value's rows land in
     one writer (one file per folder) and adaptive execution still splits a value
-    that holds far more rows than the rest. Coalescing of the rebalanced shuffle is
-    switched off for the write: it cannot reduce the number of files (each value is
-    one file either way), but on small tables it would leave a single task to open
-    every folder's file in turn.
+    that holds far more rows than the rest. When the session's shuffle partitions
+    are sized to its cores, coalescing is switched off for the write: it cannot
+    reduce the number of files (each value is one file either way), but on small
+    tables it would leave a single task to open every folder's file in turn. With
+    many more shuffle partitions than cores, coalescing stays on, since it also
+    merges the write plan's upstream shuffles.
     """
-    settings = {COALESCE_KEY: "false"}
+    settings = {}
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    if shuffle <= 4 * spark.sparkContext.defaultParallelism:
+        settings[COALESCE_KEY] = "false"
     if dynamic:
         settings[OVERWRITE_MODE_KEY] = "dynamic"
     return session_settings(spark, **settings)
