@@ -10,10 +10,11 @@ return the stored table read back.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from paddock.lake import Lake, fresh_lake
 from paddock.plans.views import AsOf
-from paddock.sources.feeds import TableFeeds, drop_dates
+from paddock.sources.feeds import TableFeeds
 
 
 def feeds(spark: SparkSession, tables_dir: str) -> TableFeeds:
@@ -21,8 +22,12 @@ def feeds(spark: SparkSession, tables_dir: str) -> TableFeeds:
 
 
 def latest_drop(source) -> str:
-    """The date of the last drop delivered (of results or drivers, whichever came later)."""
-    return max(drop_dates(source, "results")[-1], drop_dates(source, "drivers")[-1])
+    """The date of the last drop delivered (of results or drivers, whichever came later).
+
+    One small job: the maximum drop date of each dated feed, over the date column only.
+    """
+    dates = source.read("results").select("file_date").unionByName(source.read("drivers").select("file_date"))
+    return dates.agg(F.max("file_date")).first()[0]
 
 
 def as_of_latest(spark: SparkSession, tables_dir: str) -> AsOf:
