@@ -16,7 +16,7 @@ rank after every non-NULL value, as in ``ORDER BY v DESC``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -71,3 +71,34 @@ def rank_within(df: DataFrame, partition: list[str], order: list[str], rank_name
         eq = df[c].eqNullSafe(ranks[f"_k_{c}"])
         cond = eq if cond is None else cond & eq
     return df.join(ranks, cond).drop(*[f"_k_{c}" for c in partition + order])
+
+
+def running_total(
+    df: DataFrame, partition: list[str], order: list[str], value: str, chunk: Column, name: str
+) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same ``partition`` ordered at or
+    before each row (by ``order``, all ascending).
+
+    ``chunk`` must not decrease along ``order`` (a month of a date, say). A window per
+    (partition, chunk) gives the running sum inside a chunk; the totals of the earlier
+    chunks come from one row per chunk and are added. So no window ever holds more
+    than one chunk of a partition.
+    """
+    rows = df.withColumn("_chunk", chunk)
+    keys = partition + ["_chunk"]
+    totals = rows.groupBy(*keys).agg(F.sum(value).alias("_chunk_total"))
+    earlier = Window.partitionBy(*partition).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    with_inside = rows.withColumn("_inside", F.sum(value).over(inside))
+    cond = None
+    for k in keys:
+        eq = with_inside[k].eqNullSafe(offsets[f"_o_{k}"])
+        cond = eq if cond is None else cond & eq
+    joined = with_inside.join(offsets, cond)
+    return joined.withColumn(name, F.col("_offset") + F.col("_inside")).drop(
+        "_chunk", "_inside", "_offset", *[f"_o_{k}" for k in keys]
+    )

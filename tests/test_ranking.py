@@ -40,3 +40,17 @@ def test_rank_within_partitions_matches_window(spark):
     w = Window.partitionBy("season").orderBy(F.desc("points"), F.desc("wins"))
     want = {r.id: r.rank for r in df.withColumn("rank", F.rank().over(w)).collect()}
     assert got == want
+
+
+def test_running_total_matches_window(spark):
+    from paddock.operators.ranking import running_total
+
+    rng = random.Random(4)
+    rows = [(rng.choice([None, "a", "b"]), rng.randint(1, 60), i, rng.choice([0.0, 0.5, 1.0, 25.0]))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "name STRING, day INT, id INT, pts DOUBLE")
+    got = {r.id: r.total for r in running_total(df, ["name"], ["day", "id"], "pts",
+                                                F.floor(F.col("day") / 10), "total").collect()}
+    w = Window.partitionBy("name").orderBy("day", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    want = {r.id: r.total for r in df.withColumn("total", F.sum("pts").over(w)).collect()}
+    assert got == want
