@@ -1,8 +1,9 @@
 """Driver ratings: an Elo-style rating updated season after season in date order.
 
-Each classified car in a race plays the rest of its field: its expected score is
-the Elo expectation against the mean rating of the other cars, its actual score
-the share of the field it beat (from ``position_order``, which ranks every car).
+Each rated entry in a race plays the rest of its field: its expected score is
+the Elo expectation against the mean rating of the other entries, its actual
+score the share of the race's cars it beat (from ``position_order``, which ranks
+every car). Drivers are one car each; a team is rated by its best car.
 The field sums come from one aggregate per race, so no pair of cars is ever
 formed, however large a field is.
 
@@ -24,13 +25,28 @@ BASE_RATING = 1500.0
 K_FACTOR = 32.0
 
 
-def rated_entries(results: DataFrame, races: DataFrame) -> DataFrame:
-    """One entry per (race, driver): the best ``position_order`` of that driver's rows."""
+def rated_entries(results: DataFrame, races: DataFrame, key: str = "driver_id") -> DataFrame:
+    """One entry per (race, rated entity): the best ``position_order`` of its rows.
+
+    ``key`` names the entity: ``driver_id`` rates drivers, ``constructor_id`` rates
+    teams by their best car in each race. The entity column is named ``driver_id``
+    inside the rating steps.
+    """
     rows = results.where(
-        F.col("race_id").isNotNull() & F.col("driver_id").isNotNull() & F.col("position_order").isNotNull()
+        F.col("race_id").isNotNull() & F.col(key).isNotNull() & F.col("position_order").isNotNull()
+    )
+    entries = rows.groupBy("race_id", F.col(key).alias("driver_id")).agg(F.min("position_order").alias("place"))
+    # Cars in the race (one per driver): the field a place is measured against.
+    if key == "driver_id":
+        cars = entries.groupBy("race_id").agg(F.count("*").alias("cars"))
+    else:
+        cars = rows.where(F.col("driver_id").isNotNull()).select("race_id", F.col("driver_id").alias("_car")) \
+            .distinct().groupBy("race_id").agg(F.count("*").alias("cars"))
+    return (
+        entries.join(cars, "race_id", "left")
+        .join(races.select("race_id", "race_year"), "race_id")
+        .where(F.col("race_year").isNotNull())
     )
-    entries = rows.groupBy("race_id", "driver_id").agg(F.min("position_order").alias("place"))
-    return entries.join(races.select("race_id", "race_year"), "race_id").where(F.col("race_year").isNotNull())
 
 
 def season_changes(entries: DataFrame, ratings: DataFrame, k: float = K_FACTOR) -> DataFrame:
@@ -44,20 +60,24 @@ def season_changes(entries: DataFrame, ratings: DataFrame, k: float = K_FACTOR)
     scored = rated.join(field, "race_id").where(F.col("n") > 1)
     others = (F.col("total") - F.col("rating")) / (F.col("n") - 1)
     expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (others - F.col("rating")) / 400.0))
-    beaten = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("n") - F.col("place")) / (F.col("n") - 1)))
+    cars = F.greatest(F.coalesce(F.col("cars"), F.col("n")), F.col("n"))
+    beaten = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (cars - F.col("place")) / (cars - 1)))
     return scored.groupBy("driver_id").agg(
         F.sum(F.lit(k) * (beaten - expected)).alias("change"), F.count("*").alias("races")
     )
 
 
-def driver_ratings(results: DataFrame, races: DataFrame, folder: str, k: float = K_FACTOR) -> DataFrame:
-    """Rating of every driver after each season it raced: race_year, driver_id, races, change, rating.
+def driver_ratings(
+    results: DataFrame, races: DataFrame, folder: str, k: float = K_FACTOR, key: str = "driver_id"
+) -> DataFrame:
+    """Rating of every driver (or, with ``key="constructor_id"``, every team) after each season it
+    raced: race_year, the entity id, races, change, rating.
 
     ``folder`` must be new; the entries and each season's ratings are written under it.
     """
     spark = results.sparkSession
     entries_path = f"{folder}/entries"
-    rated_entries(results, races).write.partitionBy("race_year").parquet(entries_path)
+    rated_entries(results, races, key).write.partitionBy("race_year").parquet(entries_path)
     entries = spark.read.parquet(entries_path)
     seasons = sorted(r[0] for r in entries.select("race_year").distinct().collect())
     ratings = spark.createDataFrame([], "driver_id BIGINT, rating DOUBLE")
@@ -77,5 +97,5 @@ def driver_ratings(results: DataFrame, races: DataFrame, folder: str, k: float =
         [], "driver_id BIGINT, races BIGINT, change DOUBLE, rating DOUBLE, race_year INT"
     )
     return history.where(F.col("races").isNotNull()).select(
-        F.col("race_year").cast("int").alias("race_year"), "driver_id", "races", "change", "rating"
+        F.col("race_year").cast("int").alias("race_year"), F.col("driver_id").alias(key), "races", "change", "rating"
     )

@@ -126,6 +126,13 @@ def driver_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return driver_ratings(results, v.processed("races"), work_folder(spark, "ratings"))
 
 
+def constructor_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every team's rating after each season, from its best car in each race, season by season."""
+    v = as_of_latest(spark, tables_dir)
+    results = v.processed("results").dropDuplicates(_result_fields(v))
+    return driver_ratings(results, v.processed("races"), work_folder(spark, "team_ratings"), key="constructor_id")
+
+
 def finish_position_model(spark: SparkSession, tables_dir: str, first_test_season: int = 2018) -> DataFrame:
     """Held-out predictions of finishing place (seasons from ``first_test_season`` on)."""
     v = as_of_latest(spark, tables_dir)

@@ -61,3 +61,34 @@ def test_ratings_match_brute_force(spark):
     for key, (races_, rating) in want.items():
         assert got[key][0] == races_
         assert got[key][1] == pytest.approx(rating, abs=1e-9)
+
+
+def test_team_ratings_use_each_teams_best_car(spark):
+    # race_id, race_year, constructor_id, driver_id, position_order
+    rows = [(1, 2001, 10, 1, 1), (1, 2001, 10, 2, 2), (1, 2001, 20, 3, 3), (1, 2001, 30, 4, 4),
+            (2, 2002, 20, 3, 1), (2, 2002, 10, 1, 2), (2, 2002, 30, 4, 3), (2, 2002, 30, 5, 4)]
+    results = spark.createDataFrame([(r, c, d, p) for r, _, c, d, p in rows],
+                                    "race_id BIGINT, constructor_id BIGINT, driver_id BIGINT, position_order INT")
+    races = spark.createDataFrame([(1, 2001), (2, 2002)], "race_id BIGINT, race_year INT")
+    got = {(r.race_year, r.constructor_id): (r.races, r.rating)
+           for r in driver_ratings(results, races, work_folder(spark, "team_test"), key="constructor_id").collect()}
+    ratings, want = {}, {}
+    for year, race in ((2001, 1), (2002, 2)):
+        field = [r for r in rows if r[0] == race]
+        cars = len({r[3] for r in field})
+        best = {}
+        for _, _, team, _, place in field:
+            best[team] = min(place, best.get(team, place))
+        start = dict(ratings)
+        total = sum(start.get(t, BASE_RATING) for t in best)
+        for team, place in best.items():
+            r = start.get(team, BASE_RATING)
+            others = (total - r) / (len(best) - 1)
+            expected = 1.0 / (1.0 + 10 ** ((others - r) / 400.0))
+            beaten = max(0.0, min(1.0, (cars - place) / (cars - 1)))
+            ratings[team] = r + K_FACTOR * (beaten - expected)
+            want[(year, team)] = (1, ratings[team])
+    assert got.keys() == want.keys()
+    for key, (races_, rating) in want.items():
+        assert got[key][0] == races_
+        assert got[key][1] == pytest.approx(rating, abs=1e-9)
