@@ -19,3 +19,19 @@ def test_report_writes_parquet(spark, data_dir):
     out = work_folder(spark, "cli_out")
     main(["report", "season_totals", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_load_from_delivered_files(spark, data_dir):
+    import tempfile
+
+    from paddock.lake import Lake
+    from tests.test_delivered_files import deliver
+
+    root = tempfile.mkdtemp(prefix="delivered-")
+    dates = deliver(os.path.join(data_dir, "sf0.001"), root)
+    lake_root = work_folder(spark, "cli_lake")
+    main(["load", "--feeds", root, "--source-format", "files", "--lake", lake_root, "--tag", "cli_files",
+          "--drop", dates[-1]])
+    lake = Lake(root=lake_root, tag="cli_files")
+    assert spark.table(lake.table("presentation", "driver_standings")).count() > 0
+    assert spark.table(lake.table("processed", "lap_times")).count() > 0
