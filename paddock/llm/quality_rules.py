@@ -9,16 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.text import BLANKS, words
+from paddock.llm.text import BLANKS, let, words
 
 WINDOW = 3
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to a value that is computed once."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _repeated(tokens: Column) -> Column:
     """How many words lie in a window of three words that occurs twice or more in the text."""
 
@@ -37,13 +32,13 @@ def _repeated(tokens: Column) -> Column:
                 lambda seen: seen["n"],
             )
 
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_let(ranked, again))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(ranked, again))
 
     windows = F.transform(
         F.sequence(F.lit(0), F.size(tokens) - WINDOW),
         lambda i: F.xxhash64(F.get(tokens, i), F.get(tokens, i + 1), F.get(tokens, i + 2)),
     )
-    return F.when(F.size(tokens) <= WINDOW, 0).otherwise(_let(windows, covered))
+    return F.when(F.size(tokens) <= WINDOW, 0).otherwise(let(windows, covered))
 
 
 def _lines(text: Column) -> Column:
@@ -61,7 +56,7 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "word_chars": lambda text, tokens: F.char_length(F.regexp_replace(text, BLANKS, "")),
     "n_symbols": lambda text, tokens: _only(text, r"#*$%&|<>"),
     "n_lines": lambda text, tokens: F.size(_lines(text)),
-    "n_dup_lines": lambda text, tokens: _let(_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))),
+    "n_dup_lines": lambda text, tokens: let(_lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))),
     "n_repeat_words": lambda text, tokens: _repeated(tokens),
     "n_letters": lambda text, tokens: _only(text, r"\p{L}"),
     "n_capitals": lambda text, tokens: _only(text, r"\p{Lu}"),
@@ -94,7 +89,7 @@ class _Computed(Mapping):
         self.text, self.tokens, self.known = text, tokens, known or {}
 
     def __getitem__(self, name: str) -> Column:
-        return self.known.get(name, None) if name in self.known else MEASURES[name](self.text, self.tokens)
+        return self.known[name] if name in self.known else MEASURES[name](self.text, self.tokens)
 
     def __iter__(self):
         return iter(MEASURES)
@@ -106,7 +101,7 @@ class _Computed(Mapping):
 def measures(text: Column, names: Sequence[str] = tuple(MEASURES)) -> Column:
     """A struct of the named measures; a null text is an empty one."""
     full = F.coalesce(text, F.lit(""))
-    return _let(words(text), lambda w: F.struct(*(MEASURES[n](full, w).cast("bigint").alias(n) for n in names)))
+    return let(words(text), lambda w: F.struct(*(MEASURES[n](full, w).cast("bigint").alias(n) for n in names)))
 
 
 def failed_rule(text: Column, rules: Sequence[Rule], known: Mapping[str, Column] | None = None) -> Column:
@@ -124,7 +119,7 @@ def failed_rule(text: Column, rules: Sequence[Rule], known: Mapping[str, Column]
             chain = chain.when(condition, name)
         return chain
 
-    return _let(words(text), cascade) if rules else F.lit(None).cast("string")
+    return let(words(text), cascade) if rules else F.lit(None).cast("string")
 
 
 def cheapest_first(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> list[Rule]:
