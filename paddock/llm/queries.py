@@ -9,13 +9,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, line_dedup, mixing, quality_rules, simhash
+from paddock.llm import (
+    bpe,
+    embedding_dedup,
+    language,
+    line_dedup,
+    mixing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substring_dedup,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good, learnt from labels: good quality and not toxic."""
+    documents = _table(spark, tables_dir, "documents")
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    labels = _table(spark, tables_dir, "labels").select("doc_id", good.cast("double").alias("good"))
+    return quality_classifier.scored(documents, quality_classifier.train(documents, labels))
+
+
+def passage_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 20-word passages that also stand further up in the corpus."""
+    kept = substring_dedup.without_repeated_passages(_table(spark, tables_dir, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mixture takes whose sources weigh 5, 2 and 1 in turn.
 
@@ -26,6 +51,19 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts per kind and a digest of the basic kinds."""
+    found = personal_data.with_personal_data(_table(spark, tables_dir, "documents")).select("doc_id", "personal_data")
+    names = [kind.name for kind in personal_data.BASE_KINDS]
+    of_kind = lambda *kinds: F.filter("personal_data", lambda span: span["kind"].isin(*kinds))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(name)).cast("bigint").alias(f"n_{name}") for name in names),
+        F.sha2(personal_data.span_list(of_kind(*names)).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("personal_data")).alias("spans"),
+    )
+
+
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that more than 2% of its source's documents repeat."""
     return line_dedup.without_boilerplate(_table(spark, tables_dir, "documents"), "source")
@@ -36,11 +74,24 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.assessed(_table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vectors each embedding is linked to at a cosine of 0.9, and its class."""
+    return embedding_dedup.near_vectors(_table(spark, tables_dir, "embeddings"), similarity=0.9)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and its class of near duplicates."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, bits=3)
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of the labelled ones; ``held_out`` marks the rest."""
+    documents = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = language.identified(documents, language.train(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     return bpe.encoded(_table(spark, tables_dir, "documents")).select(
