@@ -75,7 +75,8 @@ def _probability(log_odds: Column) -> Column:
 
 def _fitted(name: str, taught: DataFrame, held_out: DataFrame) -> View:
     """A view trained on ``taught`` and calibrated on rows that no view learns from."""
-    model = LogisticRegression(featuresCol=f"{name}_view", labelCol="good", regParam=0.01, maxIter=50, standardization=False).fit(taught)
+    few_terms = {"regParam": 0.0003, "elasticNetParam": 1.0, "standardization": False}  # telling terms are rare
+    model = LogisticRegression(featuresCol=f"{name}_view", labelCol="good", maxIter=50, **few_terms).fit(taught)
     plain = View(name, model, 1.0, 0.0)
     margins = VectorAssembler(inputCols=[f"{name}_margin"], outputCol="margin").transform(plain.scored(held_out))
     line = LogisticRegression(featuresCol="margin", labelCol="good", regParam=0.001).fit(margins.select("margin", "good"))
@@ -89,7 +90,7 @@ class QualityModel(NamedTuple):
     prior: float
 
 
-def train(documents: DataFrame, labels: DataFrame, rounds: int = 2, most_labelled: int = 4000, most_unlabelled: int = 4000) -> QualityModel:
+def train(documents: DataFrame, labels: DataFrame, rounds: int = 2, most_labelled: int = 8000, most_unlabelled: int = 4000) -> QualityModel:
     """Co-train on a random sample of the labelled and one of the unlabelled documents.
 
     ``labels(doc_id, good)`` states 1.0 for good and 0.0 for bad documents; rows without a

@@ -7,21 +7,22 @@ repeated window and few others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.text import words
-
 # Odd 64-bit multipliers: two to combine the words of a window, the rest to spread keys over a row of the sketch.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 BLOCK = 1 << 16
+PORTION = 1 << 23
 
 
 def rolled(values: np.ndarray, size: int, base: int) -> np.ndarray:
@@ -47,13 +48,24 @@ def leftmost_least(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with a few megabytes of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(sizes, dtype=np.int64) // PORTION
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1), batch.num_rows]
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 class Windows:
-    """All windows of the documents of a batch, given the hashes of their words."""
+    """All windows of words of some documents."""
 
-    def __init__(self, hashes: pa.ListArray, window: int):
-        self.words = hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        sizes = pc.fill_null(pc.list_value_length(hashes), 0).to_numpy(zero_copy_only=False)
-        self.rows = np.repeat(np.arange(len(sizes)), sizes)
+    def __init__(self, texts: Iterable[bytes | None], window: int):
+        self.texts = [(text or b"").split() for text in texts]
+        self.sizes = np.array([len(words) for words in self.texts], np.int64)
+        self.words = np.frombuffer(b"".join(map(xxhash.xxh64_digest, chain.from_iterable(self.texts))), np.uint64)
+        self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.window = window
         n = max(0, len(self.words) - window + 1)
         self.starts = np.flatnonzero(self.rows[:n] == self.rows[window - 1 :][:n])
@@ -61,7 +73,7 @@ class Windows:
             self.parts = rolled(self.words, window // 2, BASES[0]) * np.uint64(BASES[1])
             self.chosen = leftmost_least(self.parts, window - window // 2 + 1)[self.starts]
         else:
-            self.parts = self.chosen = np.empty(0, np.uint64)
+            self.parts, self.chosen = np.empty(0, np.uint64), np.empty(0, np.int64)
 
     def keys(self) -> np.ndarray:
         """What the sketch counts: of each window the half-length part with the smallest hash.
@@ -87,15 +99,30 @@ class Windows:
         return first.view(np.int64), (second >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+    def kept(self, starts: np.ndarray, first_here: pa.ListArray) -> np.ndarray:
+        """Which words stay, given the windows that may repeat and, per document, those that occur in it first.
+
+        Of the latter a document keeps its earliest; all other windows in ``starts`` go.
+        """
+        keys, _ = self.fingerprints(starts)
+        cuts = np.searchsorted(self.rows[starts], np.arange(len(self.texts) + 1))
+        goes = np.ones(len(starts), bool)
+        for row in np.flatnonzero(np.diff(cuts)):
+            here = first_here[row].values
+            if here is not None:
+                own, at = np.unique(keys[cuts[row] : cuts[row + 1]], return_index=True)
+                goes[cuts[row] + at[np.isin(own, here.to_numpy(zero_copy_only=False))]] = False
+        change = np.zeros(len(self.words) + 1, np.int64)
+        change[starts[goes]] += 1
+        change[starts[goes] + self.window] -= 1
+        return np.cumsum(change[:-1]) == 0
+
+
 def _cells(keys: np.ndarray, cells: int) -> list[np.ndarray]:
     shift = np.uint64(64 - (cells.bit_length() - 1))
     return [((keys * np.uint64(row)) >> shift).astype(np.int64) for row in ROWS]
 
 
-def _hashes(tokens: Column) -> Column:
-    return F.transform(tokens, lambda word: F.xxhash64(word))
-
-
 def repeat_sketch(documents: DataFrame, window: int, cells: int) -> np.ndarray:
     """The merged sketch, reduced to one bit per cell: whether its count is two or more.
 
@@ -107,9 +134,11 @@ def repeat_sketch(documents: DataFrame, window: int, cells: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(ROWS), cells), np.uint8)
         for batch in batches:
-            for row, found in zip(counts, _cells(Windows(batch["hashes"], window).keys(), cells), strict=True):
-                cell, times = np.unique(found, return_counts=True)
-                row[cell] = np.minimum(row[cell] + np.minimum(times, 2), 2)
+            for part in _portions(batch):
+                keys = Windows(part["text"].to_pylist(), window).keys()
+                for row, found in zip(counts, _cells(keys, cells), strict=True):
+                    cell, times = np.unique(found, return_counts=True)
+                    row[cell] = np.minimum(row[cell] + np.minimum(times, 2), 2)
         for block, part in enumerate(counts.reshape(-1, BLOCK)):
             if part.any():
                 yield pa.record_batch({"block": pa.array([block], pa.int32()), "part": pa.array([part.tobytes()], pa.binary())})
@@ -121,7 +150,7 @@ def repeat_sketch(documents: DataFrame, window: int, cells: int) -> np.ndarray:
         return pd.DataFrame({"block": [key[0]], "part": [np.packbits(total > 1).tobytes()]})
 
     tasks = documents.sparkSession.sparkContext.defaultParallelism
-    counted = documents.select(_hashes(words(F.col("text"))).alias("hashes")).coalesce(tasks)
+    counted = documents.select(F.col("text").cast("binary")).coalesce(tasks)
     merged = counted.mapInArrow(count, "block int, part binary").groupBy("block").applyInPandas(add, "block int, part binary")
     sketch = np.zeros((len(ROWS) * cells // BLOCK, BLOCK // 8), np.uint8)
     for block, part in merged.toLocalIterator():
@@ -149,48 +178,33 @@ def without_repeated_passages(documents: DataFrame, window: int = 20, cells: int
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            windows = Windows(batch["hashes"], window)
-            starts = windows.repeated(sketch.value)
-            first, second = windows.fingerprints(starts)
-            ids = batch["doc_id"].take(pa.array(windows.rows[starts]))
-            yield pa.record_batch({"a": pa.array(first), "b": pa.array(second), "doc_id": ids})
+            for part in _portions(batch):
+                windows = Windows(part["text"].to_pylist(), window)
+                starts = windows.repeated(sketch.value)
+                first, second = windows.fingerprints(starts)
+                ids = part["doc_id"].take(pa.array(windows.rows[starts]))
+                yield pa.record_batch({"a": pa.array(first), "b": pa.array(second), "doc_id": ids})
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            windows = Windows(batch["hashes"], window)
-            starts = windows.repeated(sketch.value)
-            keys, _ = windows.fingerprints(starts)
-            cuts = np.searchsorted(windows.rows[starts], np.arange(batch.num_rows + 1))
-            goes = np.ones(len(starts), bool)
-            for row in np.flatnonzero(np.diff(cuts)):
-                own, at = np.unique(keys[cuts[row] : cuts[row + 1]], return_index=True)
-                here = batch["first_here"][row].values
-                if here is not None:
-                    goes[cuts[row] + at[np.isin(own, here.to_numpy(zero_copy_only=False))]] = False
-            change = np.zeros(len(windows.words) + 1, np.int64)
-            np.add.at(change, starts[goes], 1)
-            np.add.at(change, starts[goes] + window, -1)
-            stays = np.cumsum(change[:-1]) == 0
-            n_words = np.bincount(windows.rows, minlength=batch.num_rows)
-            n_kept = np.bincount(windows.rows[stays], minlength=batch.num_rows)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(n_kept)]).astype(np.int32))
-            kept = pa.ListArray.from_arrays(offsets, batch["words"].flatten().filter(pa.array(stays)))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "text": pc.binary_join(kept, " "),
-                    "n_words": pa.array(n_words, pa.int64()),
-                    "n_removed": pa.array(n_words - n_kept, pa.int64()),
-                }
-            )
-
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    hashed = texts.select("doc_id", _hashes(words(F.col("text"))).alias("hashes"))
-    found = hashed.mapInArrow(candidates, "a bigint, b int, doc_id bigint")
+            for part in _portions(batch):
+                windows = Windows(part["text"].to_pylist(), window)
+                stays = windows.kept(windows.repeated(sketch.value), part["first_here"])
+                flags = np.split(stays, np.cumsum(windows.sizes)[:-1])
+                kept = [b" ".join(compress(words, flag)) for words, flag in zip(windows.texts, flags, strict=True)]
+                n_kept = np.bincount(windows.rows[stays], minlength=part.num_rows)
+                yield pa.record_batch(
+                    {
+                        "doc_id": part["doc_id"],
+                        "text": pa.array(kept, pa.binary()).cast(pa.string()),
+                        "n_words": pa.array(windows.sizes),
+                        "n_removed": pa.array(windows.sizes - n_kept),
+                    }
+                )
+
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    found = texts.mapInArrow(candidates, "a bigint, b int, doc_id bigint")
     first = found.groupBy("a", "b").agg(F.min("doc_id").alias("first_id"))
     lists = first.groupBy("first_id").agg(F.collect_list("a").alias("first_here"))
-    joined = texts.join(lists, texts.doc_id.eqNullSafe(lists.first_id), "left")
-    split = joined.select("doc_id", words(F.col("text")).alias("words"), "first_here")
-    return split.select("doc_id", "words", _hashes(F.col("words")).alias("hashes"), "first_here").mapInArrow(
-        remove, "doc_id bigint, text string, n_words bigint, n_removed bigint"
-    )
+    joined = texts.join(lists, texts.doc_id.eqNullSafe(lists.first_id), "left").select("doc_id", "text", "first_here")
+    return joined.mapInArrow(remove, "doc_id bigint, text string, n_words bigint, n_removed bigint")
