@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 BLOCK = 1 << 16
-PORTION = 1 << 23
+PORTION = 1 << 21
 
 
 def rolled(values: np.ndarray, size: int, base: int) -> np.ndarray:
