@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # Odd 64-bit multipliers: two to combine the words of a window, the rest to spread keys over a row of the sketch.
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
-BLOCK = 1 << 16
+BLOCK = 1 << 14
 PORTION = 1 << 21
 
 
@@ -123,38 +123,53 @@ def _cells(keys: np.ndarray, cells: int) -> list[np.ndarray]:
     return [((keys * np.uint64(row)) >> shift).astype(np.int64) for row in ROWS]
 
 
+def _count(seen: np.ndarray, again: np.ndarray, cells: np.ndarray) -> None:
+    """Mark cells as seen, and those that were seen before or occur twice here as seen again."""
+    if len(cells) == 0:
+        return
+    cell, times = np.unique(cells, return_counts=True)
+    byte, first = np.unique(cell >> 3, return_index=True)
+    bits = (128 >> (cell & 7)).astype(np.uint8)
+    once = np.bitwise_or.reduceat(bits, first)
+    twice = np.bitwise_or.reduceat(np.where(times > 1, bits, 0).astype(np.uint8), first)
+    again[byte] |= twice | (seen[byte] & once)
+    seen[byte] |= once
+
+
 def repeat_sketch(documents: DataFrame, window: int, cells: int) -> np.ndarray:
     """The merged sketch, reduced to one bit per cell: whether its count is two or more.
 
-    Each task counts its documents in a sketch of its own, ``cells`` bytes per row; the
+    Counts stop at two, so each task keeps two bits per cell for its own documents; the
     sketches are added block by block. ``cells`` is a power of two, so the result has a
     fixed size (a quarter of ``cells`` in bytes).
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(ROWS), cells), np.uint8)
+        seen, again = np.zeros((2, len(ROWS), cells // 8), np.uint8)
         for batch in batches:
             for part in _portions(batch):
                 keys = Windows(part["text"].to_pylist(), window).keys()
-                for row, found in zip(counts, _cells(keys, cells), strict=True):
-                    cell, times = np.unique(found, return_counts=True)
-                    row[cell] = np.minimum(row[cell] + np.minimum(times, 2), 2)
-        for block, part in enumerate(counts.reshape(-1, BLOCK)):
-            if part.any():
-                yield pa.record_batch({"block": pa.array([block], pa.int32()), "part": pa.array([part.tobytes()], pa.binary())})
+                for row, found in enumerate(_cells(keys, cells)):
+                    _count(seen[row], again[row], found)
+        for block, (one, two) in enumerate(zip(seen.reshape(-1, BLOCK), again.reshape(-1, BLOCK), strict=True)):
+            if one.any():
+                parts = {"seen": pa.array([one.tobytes()], pa.binary()), "again": pa.array([two.tobytes()], pa.binary())}
+                yield pa.record_batch({"block": pa.array([block], pa.int32())} | parts)
 
     def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(BLOCK, np.uint8)
-        for part in parts["part"]:
-            total = np.minimum(total + np.frombuffer(part, np.uint8), 2)
-        return pd.DataFrame({"block": [key[0]], "part": [np.packbits(total > 1).tobytes()]})
+        seen, again = np.zeros((2, BLOCK), np.uint8)
+        for one, two in zip(parts["seen"], parts["again"], strict=True):
+            one = np.frombuffer(one, np.uint8)
+            again |= np.frombuffer(two, np.uint8) | (seen & one)
+            seen |= one
+        return pd.DataFrame({"block": [key[0]], "again": [again.tobytes()]})
 
     tasks = documents.sparkSession.sparkContext.defaultParallelism
     counted = documents.select(F.col("text").cast("binary")).coalesce(tasks)
-    merged = counted.mapInArrow(count, "block int, part binary").groupBy("block").applyInPandas(add, "block int, part binary")
-    sketch = np.zeros((len(ROWS) * cells // BLOCK, BLOCK // 8), np.uint8)
-    for block, part in merged.toLocalIterator():
-        sketch[block] = np.frombuffer(part, np.uint8)
+    merged = counted.mapInArrow(count, "block int, seen binary, again binary").groupBy("block")
+    sketch = np.zeros((len(ROWS) * cells // 8 // BLOCK, BLOCK), np.uint8)
+    for block, again in merged.applyInPandas(add, "block int, again binary").toLocalIterator():
+        sketch[block] = np.frombuffer(again, np.uint8)
     return sketch.reshape(len(ROWS), -1)
 
 
@@ -170,7 +185,7 @@ def without_repeated_passages(documents: DataFrame, window: int = 20, cells: int
     doc_id aren't compared with each other, only with other documents; rows without a
     doc_id come after all others. Further columns are ignored.
 
-    ``cells`` sizes the sketch (a power of two, at least 65,536). It should exceed the
+    ``cells`` sizes the sketch (a power of two, at least 131,072). It should exceed the
     number of words divided by ten; a smaller one sends more windows to the exact
     grouping and changes nothing else.
     """
