@@ -5,8 +5,7 @@ Parquet files cannot be changed in place, so each change is a rewrite:
 * a partitioned table rewrites only the partitions holding an affected row, with
   dynamic partition overwrite (which may read its own target), and drops the
   partitions a delete empties;
-* an unpartitioned table is written to a staging table first and then replaced
-  from it, because Spark refuses to overwrite a table the same plan reads.
+* an unpartitioned table is written to a new table, which takes its name once complete.
 
 A condition that is NULL for a row counts as false: the row is left alone. New
 values are computed from the old row and cast to the column's type. The rewrites
@@ -15,12 +14,10 @@ are not atomic and assume one writer per table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.writers import replace_partitions
+from paddock.operators.writers import replace_partitions, swap_table
 
 
 class DuplicateKeyError(ValueError):
@@ -41,16 +38,13 @@ def _in_parts(df: DataFrame, parts: DataFrame, column: str) -> DataFrame:
 
 
 def rewrite_table(spark: SparkSession, table: str, rows: DataFrame) -> int:
-    """Replace an unpartitioned table's rows via a staging table in the same database; returns the row count."""
-    database, _, name = table.rpartition(".")
-    staging = f"{database + '.' if database else ''}{name}__staging_{uuid.uuid4().hex[:8]}"
+    """Replace an unpartitioned table's rows, cast to its columns' types; returns the row count.
+
+    A value that doesn't fit its column fails the rewrite and leaves the table unchanged.
+    """
     seen = Observation()
-    rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.format("parquet").saveAsTable(staging)
-    try:
-        target = spark.table(table).columns
-        spark.table(staging).select(*target).write.insertInto(table, overwrite=True)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    typed = rows.select(*(F.col(c).cast(kind).alias(c) for c, kind in spark.table(table).dtypes))
+    swap_table(typed.observe(seen, F.count(F.lit(1)).alias("rows")), table)
     return seen.get["rows"]
 
 

@@ -90,7 +90,7 @@ def running_total(
     earlier = Window.partitionBy(*partition).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.coalesce(F.sum("_chunk_total").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_chunk_total").over(earlier).alias("_offset"),
     )
     inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_inside = rows.withColumn("_inside", F.sum(value).over(inside))
@@ -99,6 +99,8 @@ def running_total(
         eq = with_inside[k].eqNullSafe(offsets[f"_o_{k}"])
         cond = eq if cond is None else cond & eq
     joined = with_inside.join(offsets, cond)
-    return joined.withColumn(name, F.col("_offset") + F.col("_inside")).drop(
+    # NULL values add nothing; the total is NULL only while no row so far has a value.
+    total = F.coalesce(F.col("_offset") + F.coalesce("_inside", F.lit(0)), "_inside")
+    return joined.withColumn(name, total).drop(
         "_chunk", "_inside", "_offset", *[f"_o_{k}" for k in keys]
     )

@@ -7,20 +7,21 @@ option, and the session key is also set around each insert so tables made
 elsewhere behave the same. Rows are bound to the target by name, never by
 position.
 
-These rewrites are not atomic across partitions and assume one writer per table.
+Partition rewrites are not atomic across partitions and assume one writer per table.
 Rerunning an interrupted load of the same drop repairs it, because every write
-replaces whole partitions (or the whole table) with the same rows.
+replaces whole partitions with the same rows. An unpartitioned table is replaced by a
+complete new one, so a failed write never costs the rows it held.
 """
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
-COALESCE_KEY = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @contextmanager
@@ -44,56 +45,45 @@ def dynamic_overwrite(spark: SparkSession):
     return session_settings(spark, **{OVERWRITE_MODE_KEY: "dynamic"})
 
 
-def partitioned_write(spark: SparkSession, dynamic: bool = False):
-    """Settings for a write with one folder per partition value.
-
-    The rows are rebalanced by the partition column, so every value's rows land in
-    one writer (one file per folder) and adaptive execution still splits a value
-    that holds far more rows than the rest. When the session's shuffle partitions
-    are sized to its cores, coalescing is switched off for the write: it cannot
-    reduce the number of files (each value is one file either way), but on small
-    tables it would leave a single task to open every folder's file in turn. With
-    many more shuffle partitions than cores, coalescing stays on, since it also
-    merges the write plan's upstream shuffles.
-    """
-    settings = {}
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    if shuffle <= 4 * spark.sparkContext.defaultParallelism:
-        settings[COALESCE_KEY] = "false"
-    if dynamic:
-        settings[OVERWRITE_MODE_KEY] = "dynamic"
-    return session_settings(spark, **settings)
-
-
-def _rebalanced(df: DataFrame, column: str | None) -> DataFrame:
+def _rebalanced(df: DataFrame, column: str) -> DataFrame:
     # One shuffle that clusters rows by partition value, so each partition folder gets
     # few files; adaptive execution splits a partition value that holds far more rows.
-    return df.hint("rebalance", column) if column else df.hint("rebalance")
+    return df.hint("rebalance", column)
 
 
 def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
     """Full refresh of a managed Parquet table (created if missing), optionally one folder per value."""
-    writer = _rebalanced(df, partition_by).write.format("parquet").mode("overwrite")
-    if not partition_by:
-        writer.saveAsTable(table)
-        return
-    with partitioned_write(df.sparkSession):
+    if partition_by:
+        writer = _rebalanced(df, partition_by).write.format("parquet").mode("overwrite")
         writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").saveAsTable(table)
+    elif df.sparkSession.catalog.tableExists(table):
+        swap_table(df, table)
+    else:
+        df.write.format("parquet").saveAsTable(table)
 
 
-def create_table(df: DataFrame, table: str) -> None:
-    """Create a managed Parquet table; fails if it already exists."""
-    df.write.format("parquet").saveAsTable(table)
+def swap_table(df: DataFrame, table: str) -> None:
+    """Replace an unpartitioned managed table by ``df``, which may read the table itself.
+
+    The new rows are written completely to a table of their own, which then takes the
+    old one's name. A write that fails leaves the old table as it was.
+    """
+    spark = df.sparkSession
+    staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
+    try:
+        df.write.format("parquet").saveAsTable(staging)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
 
 
 def write_external(df: DataFrame, table: str, path: str, partition_by: str | None = None) -> None:
     """Overwrite files at ``path`` and register them as an external table (dropping it keeps the files)."""
-    writer = _rebalanced(df, partition_by).write.format("parquet").mode("overwrite").option("path", path)
-    if not partition_by:
-        writer.saveAsTable(table)
-        return
-    with partitioned_write(df.sparkSession):
-        writer.partitionBy(partition_by).saveAsTable(table)
+    rows = _rebalanced(df, partition_by) if partition_by else df
+    writer = rows.write.format("parquet").mode("overwrite").option("path", path)
+    (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(table)
 
 
 def register_location(
@@ -179,7 +169,7 @@ def replace_partitions(
         touched = delivered.select(F.col(column).alias("_touched")).distinct()
         gone = touched.join(kept, touched["_touched"].eqNullSafe(kept["_kept"]), "left_anti")
         emptied = [r[0] for r in gone.collect()]
-    with partitioned_write(spark, dynamic=True):
+    with dynamic_overwrite(spark):
         _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=True)
     drop_partitions(spark, table, column, emptied)
 
@@ -195,8 +185,7 @@ def drop_partitions_append(spark: SparkSession, df: DataFrame, table: str, colum
     values = [r[0] for r in df.select(column).distinct().collect()]
     drop_partitions(spark, table, column, values)
     target = spark.table(table).columns
-    with partitioned_write(spark):
-        _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=False)
+    _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=False)
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:

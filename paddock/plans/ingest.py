@@ -189,15 +189,11 @@ def ingest_results(spark: SparkSession, source, lake: Lake, data_source: str, fi
     last = last_loaded(spark, lake, "results")
     delivered = pending(source.read("results"), last, file_date)
     if last is None:
-        shaped, seen = counted(shape("results", latest_results(delivered), data_source, None))
-        overwrite_table(shaped, table, partition_by="race_id")
-        total = seen.get["rows"]
+        overwrite_table(shape("results", latest_results(delivered), data_source, None), table, partition_by="race_id")
+        record_deliveries(spark, lake, delivered)
     else:
-        before = rows_in(spark, lake, "results")
-        _, written, replaced = _apply_results(spark, table, delivered, data_source)
-        total = None if before is None else before - replaced + written
-    record_deliveries(spark, lake, delivered)
-    log_load(spark, lake, "results", file_date, total)
+        apply_results(spark, lake, delivered, data_source)
+    log_load(spark, lake, "results", file_date, spark.table(table).count())
     return rows_per_race(spark.table(table))
 
 
@@ -240,36 +236,26 @@ def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame, race_ids
     )
 
 
-def _apply_results(spark: SparkSession, table: str, delivered: DataFrame, data_source: str) -> tuple[list, int, int]:
-    """Replace the races of ``delivered`` whose delivery is at least as new as the stored one.
+def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_source: str) -> list:
+    """Apply delivered results rows (any drops, any order) to the processed results table.
 
-    Returns the replaced race ids (partition values), the rows written and the rows
-    the replaced races held before; only those races' folders are read.
+    Replaces the races whose delivery is at least as new as the stored one and records
+    the deliveries in the manifest. Only those races' folders are read. Returns their
+    ids (partition values, one per race).
     """
+    table = lake.table("processed", "results")
     incoming = [r[0] for r in delivered.select("raceId").distinct().collect()]
     if not incoming:
-        return [], 0, 0
+        return []
     shaped = shape("results", latest_results(delivered), data_source, None)
     fresh = newer_than_stored(spark, table, shaped, incoming).persist()
     try:
         race_ids = [r[0] for r in fresh.select("race_id").distinct().collect()]
-        if not race_ids:
-            return [], 0, 0
-        replaced = in_partitions(spark.table(table), "race_id", race_ids).count() \
-            if spark.catalog.tableExists(table) else 0
-        rows, seen = counted(fresh)
-        replace_partitions(spark, rows, table, "race_id")
-        return race_ids, seen.get["rows"], replaced
+        if race_ids:
+            replace_partitions(spark, fresh, table, "race_id")
     finally:
         fresh.unpersist()
-
-
-def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_source: str) -> list:
-    """Apply delivered results rows (any drops, any order) to the processed results table.
-
-    Returns the race ids whose partitions were replaced (partition values, one per race).
-    """
-    race_ids, _, _ = _apply_results(spark, lake.table("processed", "results"), delivered, data_source)
+    record_deliveries(spark, lake, delivered)
     return race_ids
 
 

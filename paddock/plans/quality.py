@@ -106,13 +106,16 @@ def drop_corrections(delivered: DataFrame) -> DataFrame:
     Deliveries are paired per race with a window over the distinct (race, drop)
     list, which is tiny; the rows of both deliveries then meet on result id.
     """
-    rows = delivered.where(F.col("raceId").isNotNull()).dropDuplicates()
+    rows = delivered.where(F.col("raceId").isNotNull())
     by_race = Window.partitionBy("_race").orderBy("earlier_drop")
     pairs = (
         rows.select(F.col("raceId").alias("_race"), F.col("file_date").alias("earlier_drop")).distinct()
         .withColumn("later_drop", F.lead("earlier_drop").over(by_race))
         .where(F.col("later_drop").isNotNull())
     )
+    # Few races are delivered again; only their rows are compared.
+    again = pairs.select(F.col("_race").alias("raceId")).distinct()
+    rows = rows.join(again, "raceId", "left_semi").dropDuplicates()
     values = [c for c in rows.columns if c != "file_date"]
     record = F.struct(*[F.col(c) for c in values])
 

@@ -190,7 +190,7 @@ def circuit_races(circuits: DataFrame, races: DataFrame, race_year: int, how: st
 
 
 def lap_count_reconciliation(laps: DataFrame, results: DataFrame) -> DataFrame:
-    """Race and driver pairs whose lap-by-lap count differs from the laps their result states."""
+    """Race and driver pairs whose lap-by-lap count differs from the laps their result states, or lacks either."""
     recorded = laps.where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull()).groupBy(
         "race_id", "driver_id"
     ).agg(F.count_distinct("lap").alias("lap_rows"))
@@ -198,8 +198,8 @@ def lap_count_reconciliation(laps: DataFrame, results: DataFrame) -> DataFrame:
         "race_id", "driver_id"
     ).agg(F.max("laps").alias("result_laps"))
     both = recorded.join(stated, ["race_id", "driver_id"], "full")
-    differs = ~F.col("lap_rows").eqNullSafe(F.col("result_laps").cast("bigint"))
-    return both.where(differs).select("race_id", "driver_id", "lap_rows", "result_laps")
+    agrees = F.coalesce(F.col("lap_rows") == F.col("result_laps"), F.lit(False))
+    return both.where(~agrees).select("race_id", "driver_id", "lap_rows", "result_laps")
 
 
 # A stop duration as delivered: seconds ("23.456"), or minutes and seconds under a red flag ("16:44.525").

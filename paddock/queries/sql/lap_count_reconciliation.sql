@@ -1,4 +1,4 @@
--- Race and driver pairs whose recorded laps differ from the laps their result states.
+-- Race and driver pairs whose recorded laps differ from the laps their result states, or lack either.
 WITH latest AS (
     SELECT r.* FROM results r
     JOIN (SELECT raceId, max(file_date) AS last_drop FROM results GROUP BY raceId) m
@@ -10,4 +10,4 @@ stated AS (SELECT raceId, driverId, max(laps) AS result_laps FROM latest
            WHERE raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL)
 SELECT coalesce(a.raceId, b.raceId) AS race_id, coalesce(a.driverId, b.driverId) AS driver_id, lap_rows, result_laps
 FROM recorded a FULL JOIN stated b ON a.raceId = b.raceId AND a.driverId = b.driverId
-WHERE lap_rows IS DISTINCT FROM CAST(result_laps AS BIGINT)
+WHERE (lap_rows = result_laps) IS NOT TRUE

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from paddock.plans import quality
+from paddock.plans import quality, reports
 from paddock.queries import as_of_latest
 from paddock.queries import quality as quality_queries
 
@@ -54,3 +54,10 @@ def test_repeated_rows_treat_null_as_equal(spark):
     assert (row.rows, row.distinct_rows, row.extra_copies) == (3, 2, 1)
     empty = quality.repeated_rows(df.where(F.lit(False)), "t").first()
     assert (empty.rows, empty.distinct_rows, empty.extra_copies) == (0, 0, 0)
+
+
+def test_lap_reconciliation_reports_pairs_that_lack_either_side(spark):
+    laps = spark.createDataFrame([(1, 1, 1), (1, 1, 2), (1, 2, 1), (1, 4, 1)], "race_id INT, driver_id INT, lap INT")
+    results = spark.createDataFrame([(1, 1, 2), (1, 2, 3), (1, 3, None)], "race_id INT, driver_id INT, laps INT")
+    got = sorted(tuple(r) for r in reports.lap_count_reconciliation(laps, results).collect())
+    assert [g[1] for g in got] == [2, 3, 4]

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ranking import global_rank
+from paddock.operators.ranking import global_rank, running_total
 
 
 def _check(spark, values, ranges):
@@ -54,3 +54,13 @@ def test_running_total_matches_window(spark):
     w = Window.partitionBy("name").orderBy("day", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = {r.id: r.total for r in df.withColumn("total", F.sum("pts").over(w)).collect()}
     assert got == want
+
+
+def test_running_total_keeps_the_earlier_total_over_nulls(spark):
+    rows = spark.createDataFrame(
+        [("a", 1, 1, 5.0), ("a", 2, 1, None), ("a", 3, 2, None), ("a", 4, 2, 2.0), ("b", 1, 1, None), ("b", 2, 2, None)],
+        "who STRING, at INT, month INT, points DOUBLE",
+    )
+    got = running_total(rows, ["who"], ["at"], "points", F.col("month"), "total")
+    totals = {(r.who, r.at): r.total for r in got.collect()}
+    assert totals == {("a", 1): 5, ("a", 2): 5, ("a", 3): 5, ("a", 4): 7, ("b", 1): None, ("b", 2): None}

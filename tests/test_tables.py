@@ -109,6 +109,16 @@ def test_merge_rejects_duplicate_source_keys_and_changes_nothing(spark, lake):
     assert [tuple(r) for r in spark.table(table).collect()] == [(1, "a")]
 
 
+def test_a_merge_that_fails_while_writing_leaves_every_row(spark, lake):
+    table = lake.table("processed", "drivers")
+    overwrite_table(spark.createDataFrame([(i, i) for i in range(100)], "driver_id BIGINT, number INT"), table)
+    too_large = spark.createDataFrame([(1, 1 << 40)], "driver_id BIGINT, number BIGINT")
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        mutations.merge_rows(spark, table, too_large, ["driver_id"])
+    assert spark.table(table).count() == 100
+    assert [t.name for t in spark.catalog.listTables(lake.database("processed"))] == ["drivers"]
+
+
 def test_dropping_tables_keeps_only_external_files(spark, lake):
     df = spark.createDataFrame([(1, 1, 25.0, 10)], SCHEMA)
     managed = lake.table("presentation", "managed")
