@@ -184,13 +184,14 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9, block: int = 1024,
                 label = both.copy()
                 label[i] = both[j]
                 counts = np.concatenate([links - 1, back * 0] if same else [links, back])
-                yield pa.record_batch({"id": pa.array(both), "links": pa.array(counts), "near": pa.array(label)})
+                told = (counts > 0) | (label != both)
+                yield pa.record_batch({"id": pa.array(both[told]), "links": pa.array(counts[told]), "near": pa.array(label[told])})
 
     names = ["ids", "copies", "units"]
     first = blocks.select("block", *names)
     second = blocks.select(F.col("block").alias("other"), *(F.col(c).alias(f"other_{c}") for c in names))
     found = pairs.join(first, "block").join(second, "other").mapInArrow(link, "id bigint, links bigint, near bigint")
-    found = stored(found.where("links > 0 OR id <> near"), "vector-links")
+    found = stored(found, "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     classes = connected_components(found.where("id <> near").select(F.col("id").alias("a"), F.col("near").alias("b")))
     known = distinct.select("embedding", "id").join(counts, "id", "left").join(classes, F.col("id") == F.col("node"), "left")
