@@ -83,7 +83,12 @@ def _sequence(vectors: DataFrame, axes: np.ndarray, width: float, block: int) ->
 def _near_blocks(blocks: DataFrame, dims: int, width: float) -> DataFrame:
     """Pairs ``a <= b`` of blocks whose boxes come within ``width``, found from large intervals down to blocks."""
     names = [f"{side}_{d}" for side in ("low", "high") for d in range(dims)]
-    numbered = blocks.select("block", *names, (F.row_number().over(Window.orderBy("block")) - 1).alias("at"))
+    # A block's place in the sequence: the blocks of earlier partitions plus its number in its own.
+    part = F.shiftright("block", 32)
+    sizes = blocks.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
+    before = sizes.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("before"))
+    place = F.col("before") + F.col("block") - F.shiftleft("part", 32)
+    numbered = blocks.join(before, part == F.col("part")).select("block", *names, place.alias("at"))
     numbered = stored(numbered, "boxes")
     levels = 0
     while numbered.count() > 1 << (FANOUT_BITS * levels):
