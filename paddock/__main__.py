@@ -1,6 +1,7 @@
 """Command line: load drops into a lake, or run a report over a folder of feed tables.
 
     python -m paddock load --feeds DIR --lake ROOT --drop 2021-03-28 [--tag NAME] [--source-format tables|files]
+    python -m paddock table presentation.driver_standings --lake ROOT [--tag NAME] [--out PATH] [--show N]
     python -m paddock report NAME --tables DIR [--out PATH] [--show N]
     python -m paddock list
 """
@@ -42,23 +43,42 @@ def load(args) -> None:
     spark = _session()
     source = TableFeeds(spark, args.feeds) if args.source_format == "tables" else FolderFeeds(spark, args.feeds)
     lake = Lake(root=args.lake, tag=args.tag)
+    lake.attach(spark)
     report = ingest.ingest_drop(spark, source, lake, args.data_source, args.drop)
     report.show(truncate=False)
     if any(r.status != "success" for r in report.collect()):
         sys.exit(1)
     publish.refresh_race_results(spark, lake, args.drop)
     publish.refresh_standings(spark, lake, args.drop)
+    publish.rebuild_calculated(spark, lake)
+    publish.publish_dominance_views(spark, lake)
+
+
+def table(args) -> None:
+    """Show or export a stored table, or one of the dominance views, of a loaded lake."""
+    from paddock.plans import publish
+
+    spark = _session()
+    lake = Lake(root=args.lake, tag=args.tag)
+    lake.attach(spark)
+    if lake.exists(spark, "presentation", "calculated_race_results"):
+        publish.publish_dominance_views(spark, lake)
+    layer, _, name = args.name.partition(".")
+    _deliver(spark.table(lake.table(layer, name)), args)
+
+
+def _deliver(df, args) -> None:
+    if args.out:
+        df.write.parquet(args.out)  # fails if the folder exists
+    else:
+        df.show(args.show, truncate=False)
 
 
 def report(args) -> None:
     reports = _reports()
     if args.name not in reports:
         sys.exit(f"unknown report {args.name!r}; see `python -m paddock list`")
-    df = reports[args.name](_session(), args.tables)
-    if args.out:
-        df.write.mode("overwrite").parquet(args.out)
-    else:
-        df.show(args.show, truncate=False)
+    _deliver(reports[args.name](_session(), args.tables), args)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -72,10 +92,17 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--drop", required=True, help="drop date, yyyy-MM-dd")
     p.add_argument("--data-source", default="racing_feed")
     p.set_defaults(run=load)
+    t = sub.add_parser("table", help="show or export a stored table of a lake")
+    t.add_argument("name", help="layer.table, such as presentation.driver_standings")
+    t.add_argument("--lake", required=True)
+    t.add_argument("--tag", default="")
+    t.add_argument("--out", help="write the rows as Parquet to this new folder instead of printing them")
+    t.add_argument("--show", type=int, default=20)
+    t.set_defaults(run=table)
     r = sub.add_parser("report", help="run one report over a folder of feed tables")
     r.add_argument("name")
     r.add_argument("--tables", required=True)
-    r.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    r.add_argument("--out", help="write the result as Parquet to this new folder instead of printing it")
     r.add_argument("--show", type=int, default=20)
     r.set_defaults(run=report)
     lst = sub.add_parser("list", help="list the reports")

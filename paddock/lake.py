@@ -12,12 +12,27 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from paddock.operators.writers import register_location
 from paddock.session import work_folder
 
 LAYERS = ("raw", "processed", "presentation")
 
+# Stored tables, each with the column (and its type) that it has one folder per value of, if any.
+TABLES: dict[str, dict[str, dict[str, str]]] = {
+    "processed": {
+        "load_log": {}, "results_manifest": {}, "circuits": {}, "races": {"race_year": "INT"}, "constructors": {},
+        "drivers": {}, "driver_history": {}, "results": {"race_id": "BIGINT"}, "pit_stops": {}, "lap_times": {},
+        "qualifying": {},
+    },
+    "presentation": {
+        "race_results": {"race_id": "BIGINT"}, "driver_standings": {"race_year": "INT"},
+        "constructor_standings": {"race_year": "INT"}, "calculated_race_results": {},
+    },
+}
+
 # Databases this process created, the only ones ``Lake.reset`` may empty.
 _CREATED: set[str] = set()
 
@@ -46,6 +61,20 @@ class Lake:
                 spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{self.location(layer)}'")
                 _CREATED.add(name)
 
+    def attach(self, spark: SparkSession) -> None:
+        """Register the tables that earlier sessions stored under this root and the catalog doesn't know.
+
+        Spark's default catalog forgets its tables when a session ends; with a catalog that
+        lasts, nothing is left to do. A root without a load log is taken for a new lake.
+        """
+        self.create(spark, *TABLES)
+        for layer, tables in TABLES.items():
+            for name, partitions in tables.items():
+                if not self.exists(spark, layer, name) and _holds_rows(spark, f"{self.location(layer)}/{name}"):
+                    register_location(spark, self.table(layer, name), f"{self.location(layer)}/{name}", partitions)
+                if name == "load_log" and not self.exists(spark, layer, name):
+                    return
+
     def reset(self, spark: SparkSession, layer: str) -> None:
         """Empty a layer before a full reload: drop its database with every table, then recreate it.
 
@@ -64,6 +93,17 @@ class Lake:
         return spark.catalog.tableExists(self.table(layer, name))
 
 
+def _holds_rows(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and holds Parquet files."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def fresh_lake(spark: SparkSession, purpose: str) -> Lake:
     """A new empty lake in the shared work folder, with database names of its own."""
     tag = f"{purpose}_{uuid.uuid4().hex[:8]}"

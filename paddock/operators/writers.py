@@ -51,22 +51,32 @@ def _rebalanced(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+def _is_external(spark: SparkSession, table: str) -> bool:
+    return spark.catalog.getTable(table).tableType == "EXTERNAL"
+
+
 def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
-    """Full refresh of a managed Parquet table (created if missing), optionally one folder per value."""
-    if partition_by:
+    """Full refresh of a Parquet table (created if missing), optionally one folder per value."""
+    spark = df.sparkSession
+    if partition_by and spark.catalog.tableExists(table) and _is_external(spark, table):
+        with session_settings(spark, **{OVERWRITE_MODE_KEY: "static"}):
+            rows = df.select(*spark.table(table).columns)
+            _rebalanced(rows, partition_by).write.insertInto(table, overwrite=True)
+    elif partition_by:
         writer = _rebalanced(df, partition_by).write.format("parquet").mode("overwrite")
         writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").saveAsTable(table)
-    elif df.sparkSession.catalog.tableExists(table):
+    elif spark.catalog.tableExists(table):
         swap_table(df, table)
     else:
         df.write.format("parquet").saveAsTable(table)
 
 
 def swap_table(df: DataFrame, table: str) -> None:
-    """Replace an unpartitioned managed table by ``df``, which may read the table itself.
+    """Replace an unpartitioned table by ``df``, which may read the table itself.
 
     The new rows are written completely to a table of their own, which then takes the
-    old one's name. A write that fails leaves the old table as it was.
+    old one's name. A write that fails leaves the old table as it was. An external table
+    keeps its folder: the complete rows are copied there, and their own table goes last.
     """
     spark = df.sparkSession
     staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
@@ -75,8 +85,12 @@ def swap_table(df: DataFrame, table: str) -> None:
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+    if _is_external(spark, table):
+        spark.table(staging).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        spark.sql(f"DROP TABLE {staging}")
+    else:
+        spark.sql(f"DROP TABLE {table}")
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
 
 
 def write_external(df: DataFrame, table: str, path: str, partition_by: str | None = None) -> None:
@@ -131,9 +145,17 @@ def _literal(value) -> str:
 
 
 def drop_partitions(spark: SparkSession, table: str, column: str, values: list) -> None:
-    """Remove whole partitions (and, for a managed table, their files) in one catalog call."""
+    """Remove whole partitions with their rows.
+
+    Dropping a partition of an external table keeps its files, which would come back when
+    the folder is registered again, so such partitions are emptied first.
+    """
     if not values:
         return
+    if _is_external(spark, table):
+        nothing = ", ".join("NULL" for c in spark.table(table).columns if c != column)
+        for v in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {_literal(v)}) SELECT {nothing} WHERE false")
     specs = ", ".join(f"PARTITION ({column} = {_literal(v)})" for v in values)
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
