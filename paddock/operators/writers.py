@@ -86,7 +86,8 @@ def swap_table(df: DataFrame, table: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
     if _is_external(spark, table):
-        spark.table(staging).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        with session_settings(spark, **{OVERWRITE_MODE_KEY: "static"}):
+            spark.table(staging).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
         spark.sql(f"DROP TABLE {staging}")
     else:
         spark.sql(f"DROP TABLE {table}")
@@ -154,8 +155,11 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values: list)
         return
     if _is_external(spark, table):
         nothing = ", ".join("NULL" for c in spark.table(table).columns if c != column)
-        for v in values:
+        for v in (v for v in values if v is not None):
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {_literal(v)}) SELECT {nothing} WHERE false")
+        # No statement overwrites the NULL partition alone, so the table is written anew without it.
+        if None in values and not spark.table(table).where(F.col(column).isNull()).isEmpty():
+            swap_table(spark.table(table).where(F.col(column).isNotNull()), table)
     specs = ", ".join(f"PARTITION ({column} = {_literal(v)})" for v in values)
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 

@@ -146,3 +146,13 @@ def test_reset_empties_only_layers_made_here(spark, lake):
     spark.sql("CREATE DATABASE IF NOT EXISTS processed_foreign_made")
     with pytest.raises(PermissionError):
         Lake(root=lake.root, tag="foreign_made").reset(spark, "processed")
+
+
+def test_emptied_partitions_of_an_attached_table_stay_empty(spark, lake):
+    table, path = lake.table("processed", "kept_outside"), work_folder(spark, "outside")
+    rows = spark.createDataFrame([(1, 1, 25.0, 10), (2, 1, 9.0, 11), (3, 1, 1.0, None)], SCHEMA)
+    write_external(rows, table, path, partition_by="race_id")
+    again = spark.createDataFrame([(4, 1, 18.0, 10)], SCHEMA)
+    replace_partitions(spark, again, table, "race_id", delivered=[10, 11, None])
+    assert _rows(spark, table) == [(4, 1, 18.0, 10)]
+    assert [r.result_id for r in spark.read.parquet(path).collect()] == [4]
