@@ -35,9 +35,10 @@ class _Frequencies:
         np.add.at(table, ([self.rows[e] for e in entries], languages), counts)
         self.scores = np.log(table / table.sum(axis=0))
 
-    def of(self, entries: list[str]) -> np.ndarray:
-        """The scores of the known ones among the entries, a row each."""
-        return self.scores[[self.rows[e] for e in entries if e in self.rows]]
+    def mean(self, entries: list[str]) -> np.ndarray | None:
+        """The mean score of the known ones among the entries, None if there are none."""
+        known = [self.rows[e] for e in entries if e in self.rows]
+        return np.add.reduce(self.scores.take(known, axis=0)) / len(known) if known else None
 
 
 class LanguageModel:
@@ -55,12 +56,14 @@ class LanguageModel:
 
     def word(self, word: str) -> np.ndarray:
         """The word's log frequency per language; for an unseen word, the mean over its longest known n-grams."""
-        known = self.tables[0].of([word])
+        words, *grams = self.tables
+        if word in words.rows:
+            return words.scores[words.rows[word]]
         for size in range(LONGEST_GRAM, 0, -1):
-            if len(known):
-                break
-            known = self.tables[size].of(_grams(word, size))
-        return known.mean(axis=0) if len(known) else np.zeros(len(self.languages))
+            score = grams[size - 1].mean(_grams(word, size))
+            if score is not None:
+                return score
+        return np.zeros(len(self.languages))
 
 
 class _Places(dict):
