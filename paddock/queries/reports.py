@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.plans import model, reports
+from paddock.plans import model, racecraft, reports
 from paddock.plans.ratings import driver_ratings
-from paddock.queries import as_of_latest
+from paddock.queries import as_of_latest, feeds
 from paddock.session import work_folder
 
 
@@ -155,3 +155,26 @@ def qualifying_to_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = as_of_latest(spark, tables_dir)
     qualifying = v.processed("qualifying").drop("data_source", "file_date", "ingestion_date")
     return reports.qualifying_to_race_pace(qualifying, v.processed("lap_times"))
+
+
+def race_gap_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return racecraft.race_gap_chart(as_of_latest(spark, tables_dir).processed("lap_times"))
+
+
+def race_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v = as_of_latest(spark, tables_dir)
+    return racecraft.race_stints(v.processed("lap_times"), v.processed("pit_stops"))
+
+
+def teammate_season_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    v = as_of_latest(spark, tables_dir)
+    return racecraft.teammate_season_record(v.processed("results"), v.processed("qualifying"), v.processed("races"))
+
+
+def season_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    races = feeds(spark, tables_dir).read("races")
+    return racecraft.season_calendar_gaps(
+        races.select(
+            F.col("year").alias("race_year"), F.col("raceId").alias("race_id"), "round", F.col("date").alias("race_date")
+        )
+    )
