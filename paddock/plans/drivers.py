@@ -57,17 +57,15 @@ def driver_history(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_as_of(keys: DataFrame, history: DataFrame) -> DataFrame:
-    """Match each distinct (driver_id, file_date) with the driver version valid on that date.
+def with_driver_as_of(rows: DataFrame, history: DataFrame, how: str = "inner") -> DataFrame:
+    """Rows joined to the driver version valid on their ``file_date``: driver_name, driver_number, driver_nationality.
 
-    The range condition runs only over distinct keys (drivers x drops), never over
-    the fact rows; facts then join the result on an equality of both columns.
+    Versions of a driver don't overlap, so at most one matches; the dates are checked
+    within the join on ``driver_id``.
     """
-    k = keys.select("driver_id", "file_date").distinct()
-    h = history.alias("h")
-    cond = (
-        (k["driver_id"] == h["driver_id"])
-        & (h["valid_from"] <= k["file_date"])
-        & (h["valid_to"].isNull() | (k["file_date"] < h["valid_to"]))
+    versions = history.select(
+        F.col("driver_id").alias("_driver"), "valid_from", "valid_to",
+        F.col("name").alias("driver_name"), F.col("number").alias("driver_number"), F.col("nationality").alias("driver_nationality"),
     )
-    return k.join(h, cond).select(k["driver_id"], k["file_date"], "h.name", "h.number", "h.nationality")
+    valid = (F.col("valid_from") <= F.col("file_date")) & (F.col("valid_to").isNull() | (F.col("file_date") < F.col("valid_to")))
+    return rows.join(versions, (F.col("driver_id") == F.col("_driver")) & valid, how).drop("valid_from", "valid_to")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_points
 from paddock.operators.ranking import rank_within
-from paddock.plans.drivers import snapshot_as_of
+from paddock.plans.drivers import with_driver_as_of
 
 RACE_RESULTS_COLUMNS = [
     "race_year", "race_name", "race_date", "circuit_location", "driver_name", "driver_number",
@@ -45,17 +45,9 @@ def race_results(
         F.col("race_timestamp").alias("race_date"), "circuit_id",
     )
     circuit = circuits.select("circuit_id", F.col("location").alias("circuit_location"))
-    driver = snapshot_as_of(r, driver_history).select(
-        "driver_id", "file_date", F.col("name").alias("driver_name"),
-        F.col("number").alias("driver_number"), F.col("nationality").alias("driver_nationality"),
-    )
     team = constructors.select("constructor_id", F.col("name").alias("team"))
-    joined = (
-        r.join(race, "race_id")
-        .join(circuit, "circuit_id")
-        .join(driver, ["driver_id", "file_date"])
-        .join(team, "constructor_id")
-    )
+    placed = r.join(race, "race_id").join(circuit, "circuit_id").join(team, "constructor_id")
+    joined = with_driver_as_of(placed, driver_history)
     return joined.withColumn("created_date", F.current_timestamp()).select(*RACE_RESULTS_COLUMNS)
 
 

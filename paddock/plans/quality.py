@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.plans.drivers import snapshot_as_of
+from paddock.plans.drivers import with_driver_as_of
 
 # Validation rules for delivered results rows, in the order they are checked:
 # a rule's name and the SQL condition under which a row breaks it.
@@ -54,20 +54,17 @@ def orphan_results(
     r = results.select("result_id", "race_id", "driver_id", "constructor_id", "file_date")
     race = races.select("race_id", F.col("circuit_id").alias("_circuit"), F.lit(True).alias("_race_ok"))
     circuit = circuits.select(F.col("circuit_id").alias("_circuit"), F.lit(True).alias("_circuit_ok")).distinct()
-    driver = snapshot_as_of(r, driver_history).select(
-        "driver_id", "file_date", F.lit(True).alias("_driver_ok")
-    ).distinct()
     team = constructors.select("constructor_id", F.lit(True).alias("_team_ok")).distinct()
     checked = (
-        r.join(race.dropDuplicates(["race_id"]), "race_id", "left")
+        with_driver_as_of(r, driver_history, "left")
+        .join(race.dropDuplicates(["race_id"]), "race_id", "left")
         .join(circuit, "_circuit", "left")
-        .join(driver, ["driver_id", "file_date"], "left")
         .join(team, "constructor_id", "left")
     )
     flags = checked.select(
         "result_id", "race_id", "driver_id", "constructor_id",
         F.col("_race_ok").isNull().alias("missing_race"),
-        F.col("_driver_ok").isNull().alias("missing_driver"),
+        F.col("_driver").isNull().alias("missing_driver"),
         F.col("_team_ok").isNull().alias("missing_constructor"),
         (F.col("_race_ok").isNotNull() & F.col("_circuit_ok").isNull()).alias("missing_circuit"),
     )
