@@ -2,14 +2,13 @@
 
 Each rated entry in a race plays the rest of its field: its expected score is
 the Elo expectation against the mean rating of the other entries, its actual
-score the share of the race's cars it beat (from ``position_order``, which ranks
-every car). Drivers are one car each; a team is rated by its best car.
-The field sums come from one aggregate per race, so no pair of cars is ever
-formed, however large a field is.
+score the share of them it beat, equal places counting half. Drivers play drivers;
+teams, each by its best car, play teams. No pair of entries is ever formed.
 
 Seasons are applied in date order: the races of a season are rated from the
-ratings at the start of that season and a driver's changes are summed, then the
-next season starts from the result. The number of passes is the number of
+ratings at the start of that season, then the next season starts from the result.
+A season's change grows with its races at first and levels off at the rating that
+explains its scores, so a season of many races doesn't overshoot. The number of passes is the number of
 seasons (a calendar bound, not a data bound). The rated entries are written once,
 one folder per season, so each pass reads only its season; each pass writes the
 ratings it produces, which cuts the lineage. Both live in a new folder under the
@@ -18,32 +17,35 @@ session's shared folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BASE_RATING = 1500.0
 K_FACTOR = 32.0
+SLOPE = math.log(10) / 400  # of the expected score, over its own variance
 
 
 def rated_entries(results: DataFrame, races: DataFrame, key: str = "driver_id") -> DataFrame:
-    """One entry per (race, rated entity): the best ``position_order`` of its rows.
+    """One entry per (race, rated entity) and the share of the other entries it beat (``beaten``).
 
     ``key`` names the entity: ``driver_id`` rates drivers, ``constructor_id`` rates
     teams by their best car in each race. The entity column is named ``driver_id``
-    inside the rating steps.
+    inside the rating steps. Races with a single entry are left out.
     """
     rows = results.where(
         F.col("race_id").isNotNull() & F.col(key).isNotNull() & F.col("position_order").isNotNull()
     )
     entries = rows.groupBy("race_id", F.col(key).alias("driver_id")).agg(F.min("position_order").alias("place"))
-    # Cars in the race (one per driver): the field a place is measured against.
-    if key == "driver_id":
-        cars = entries.groupBy("race_id").agg(F.count("*").alias("cars"))
-    else:
-        cars = rows.where(F.col("driver_id").isNotNull()).select("race_id", F.col("driver_id").alias("_car")) \
-            .distinct().groupBy("race_id").agg(F.count("*").alias("cars"))
+    race = Window.partitionBy("race_id")
+    by_place = race.orderBy("place")
+    size = F.count("*").over(race)
+    # Equal places lie between the rank and the number of entries placed as high or higher.
+    middle = (F.rank().over(by_place) + F.count("*").over(by_place)) / 2
+    scored = entries.select("race_id", "driver_id", size.alias("n"), (size - middle).alias("behind")).where("n > 1")
     return (
-        entries.join(cars, "race_id", "left")
+        scored.select("race_id", "driver_id", (F.col("behind") / (F.col("n") - 1)).alias("beaten"))
         .join(races.select("race_id", "race_year"), "race_id")
         .where(F.col("race_year").isNotNull())
     )
@@ -54,16 +56,14 @@ def season_changes(entries: DataFrame, ratings: DataFrame, k: float = K_FACTOR)
     rated = entries.join(ratings, "driver_id", "left").withColumn(
         "rating", F.coalesce("rating", F.lit(BASE_RATING))
     )
-    field = rated.groupBy("race_id").agg(
-        F.count("*").alias("n"), F.sum("rating").alias("total"), F.max("place").alias("last_place")
-    )
-    scored = rated.join(field, "race_id").where(F.col("n") > 1)
+    field = rated.groupBy("race_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     others = (F.col("total") - F.col("rating")) / (F.col("n") - 1)
     expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (others - F.col("rating")) / 400.0))
-    cars = F.greatest(F.coalesce(F.col("cars"), F.col("n")), F.col("n"))
-    beaten = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (cars - F.col("place")) / (cars - 1)))
+    scored = rated.join(field, "race_id").withColumn("expected", expected)
+    surplus = F.sum(F.col("beaten") - F.col("expected"))
+    variance = F.sum(F.col("expected") * (1 - F.col("expected")))
     return scored.groupBy("driver_id").agg(
-        F.sum(F.lit(k) * (beaten - expected)).alias("change"), F.count("*").alias("races")
+        (k * surplus / (1 + k * SLOPE * variance)).alias("change"), F.count("*").alias("races")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
@@ -16,25 +17,20 @@ def brute_force(entries):
     ratings, out = {}, {}
     for year in sorted({e[1] for e in entries}):
         start = dict(ratings)
-        change, races = defaultdict(float), defaultdict(int)
-        by_race = defaultdict(list)
-        for race, y, driver, place in entries:
-            if y == year:
-                by_race[race].append((driver, place))
-        for cars in by_race.values():
-            n = len(cars)
-            if n < 2:
-                continue
-            total = sum(start.get(d, BASE_RATING) for d, _ in cars)
-            for d, place in cars:
-                r = start.get(d, BASE_RATING)
-                others = (total - r) / (n - 1)
-                expected = 1.0 / (1.0 + 10 ** ((others - r) / 400.0))
-                beaten = max(0.0, min(1.0, (n - place) / (n - 1)))
-                change[d] += K_FACTOR * (beaten - expected)
+        surplus, variance, races = defaultdict(float), defaultdict(float), defaultdict(int)
+        for race in {e[0] for e in entries if e[1] == year}:
+            field = {d: place for r, _, d, place in entries if r == race}
+            for d, place in field.items() if len(field) > 1 else ():
+                rivals = [o for o in field if o != d]
+                mean = sum(start.get(o, BASE_RATING) for o in rivals) / len(rivals)
+                expected = 1 / (1 + 10 ** ((mean - start.get(d, BASE_RATING)) / 400))
+                beaten = sum((field[o] > place) + (field[o] == place) / 2 for o in rivals) / len(rivals)
+                surplus[d] += beaten - expected
+                variance[d] += expected * (1 - expected)
                 races[d] += 1
-        for d in change:
-            ratings[d] = start.get(d, BASE_RATING) + change[d]
+        for d in races:
+            change = K_FACTOR * surplus[d] / (1 + K_FACTOR * math.log(10) / 400 * variance[d])
+            ratings[d] = start.get(d, BASE_RATING) + change
             out[(year, d)] = (races[d], ratings[d])
     return out
 
@@ -46,7 +42,7 @@ def test_ratings_match_brute_force(spark):
         for _ in range(6):
             rid += 1
             drivers = rng.sample(range(1, 15), rng.randint(1, 9))
-            entries += [(rid, year, d, p + 1) for p, d in enumerate(drivers)]
+            entries += [(rid, year, d, max(p, 1)) for p, d in enumerate(drivers)]  # two share the first place
     results = spark.createDataFrame(
         [(r, d, p) for r, _, d, p in entries] + [(rid, None, 3), (None, 2, 1)],
         "race_id BIGINT, driver_id BIGINT, position_order INT",
@@ -72,23 +68,28 @@ def test_team_ratings_use_each_teams_best_car(spark):
     races = spark.createDataFrame([(1, 2001), (2, 2002)], "race_id BIGINT, race_year INT")
     got = {(r.race_year, r.constructor_id): (r.races, r.rating)
            for r in driver_ratings(results, races, work_folder(spark, "team_test"), key="constructor_id").collect()}
-    ratings, want = {}, {}
-    for year, race in ((2001, 1), (2002, 2)):
-        field = [r for r in rows if r[0] == race]
-        cars = len({r[3] for r in field})
-        best = {}
-        for _, _, team, _, place in field:
-            best[team] = min(place, best.get(team, place))
-        start = dict(ratings)
-        total = sum(start.get(t, BASE_RATING) for t in best)
-        for team, place in best.items():
-            r = start.get(team, BASE_RATING)
-            others = (total - r) / (len(best) - 1)
-            expected = 1.0 / (1.0 + 10 ** ((others - r) / 400.0))
-            beaten = max(0.0, min(1.0, (cars - place) / (cars - 1)))
-            ratings[team] = r + K_FACTOR * (beaten - expected)
-            want[(year, team)] = (1, ratings[team])
+    best = {}
+    for race, year, team, _, place in rows:
+        best[race, year, team] = min(place, best.get((race, year, team), place))
+    want = brute_force([(*entry, place) for entry, place in best.items()])
     assert got.keys() == want.keys()
     for key, (races_, rating) in want.items():
         assert got[key][0] == races_
         assert got[key][1] == pytest.approx(rating, abs=1e-9)
+
+
+def test_ratings_stay_in_range_however_many_races_a_season_has(spark):
+    """Driver 1 usually wins, driver 6 usually comes last; a season has 5 or 500 races."""
+    rng = random.Random(2)
+    for n in (5, 500):
+        rows = []
+        for race in range(3 * n):
+            order = sorted(range(1, 7), key=lambda d: d + rng.gauss(0, 2))
+            rows += [(race, d, place) for place, d in enumerate(order, 1)]
+        results = spark.createDataFrame(rows, "race_id BIGINT, driver_id BIGINT, position_order INT")
+        races = spark.range(3 * n).selectExpr("id AS race_id", f"CAST(2001 + id DIV {n} AS INT) AS race_year")
+        found = driver_ratings(results, races, work_folder(spark, "range_test")).where("race_year = 2003")
+        ratings = {r.driver_id: r.rating for r in found.collect()}
+        assert ratings[1] > ratings[6]
+        assert all(abs(r - BASE_RATING) < 600 for r in ratings.values())
+        assert abs(sum(ratings.values()) / 6 - BASE_RATING) < 20
