@@ -15,25 +15,29 @@ def _lines(text: Column) -> Column:
 def boilerplate(documents: DataFrame, site: str, ratio: float, min_pages: int) -> DataFrame:
     """``site, lines``: the hashes of each site's boilerplate lines; sites without any are left out.
 
-    A line counts once per page. A site can have at most (distinct lines per page) /
-    ``ratio`` such lines, so its list stays short however many pages it has.
+    A line counts once per distinct text of the site, so copies of a page don't make its
+    lines frequent. A site can have at most (distinct lines per page) / ``ratio`` such
+    lines, so its list stays short however many pages it has.
     """
     with_words = F.filter(_lines(F.col("text")), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     hashes = F.array_distinct(F.transform(with_words, lambda line: F.xxhash64(line)))
-    counted = documents.select(F.col(site).alias("site"), F.explode(hashes).alias("line")).groupBy("site", "line").count()
-    totals = documents.groupBy(F.col(site).alias("of_site")).agg(F.count("*").alias("pages"))
+    pages = documents.select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), hashes.alias("lines"))
+    pages = pages.dropDuplicates(["site", "page"])
+    counted = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").count()
+    totals = pages.groupBy(F.col("site").alias("of_site")).agg(F.count("*").alias("pages"))
     frequent = counted.where(F.col("count") >= min_pages).join(totals, F.col("site").eqNullSafe(F.col("of_site")))
     return frequent.where(F.col("count") > ratio * F.col("pages")).groupBy("site").agg(F.collect_set("line").alias("lines"))
 
 
-def without_boilerplate(documents: DataFrame, site: str = "source", ratio: float = 0.02, min_pages: int = 10) -> DataFrame:
+def without_boilerplate(documents: DataFrame, site: str = "source", ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
     """``documents`` with every line dropped that more than ``ratio`` of its site's pages contain.
 
-    Rows are pages and ``site`` names the column that groups them; pages without a site
-    form one group. A line must also stand on ``min_pages`` pages, so small sites keep
-    theirs. Lines are compared as they are, lines without a word stay, and a null text
-    stays null. All other columns and all rows are kept, repeated ones too; a page
-    may end up with an empty text.
+    Pages are the distinct texts of a site and ``site`` names the column that groups them;
+    rows without a site form one group. Copies of a page count once, so their text stays
+    however many there are; near copies count one by one and keep theirs up to ``ratio``.
+    A line must also stand on ``min_pages`` pages, so small sites keep theirs. Lines are
+    compared as they are, lines without a word stay, and a null text stays null. All other
+    columns and all rows are kept, repeated ones too; a page may end up with an empty text.
     """
     found = stored(boilerplate(documents, site, ratio, min_pages), "boilerplate")
     found = found.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))

@@ -65,7 +65,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that more than 2% of its source's documents repeat."""
+    """Every document without the lines that more than a tenth of its source's distinct texts share."""
     return line_dedup.without_boilerplate(_table(spark, tables_dir, "documents"), "source")
 
 

@@ -117,6 +117,16 @@ def test_boilerplate_lines_go_per_site(documents):
     assert line_dedup.without_boilerplate(documents([])).columns == rows.columns
 
 
+def test_groups_of_copies_keep_their_lines(documents):
+    menu = [f"menu\npage {i}" for i in range(60)]
+    copies = ["a story\ntold twice"] * 90
+    near_copies = [f"a report\nwith figures\nedition {i}" for i in range(12)]
+    rows = documents([*menu, *copies, *near_copies, *(f"other {i}" for i in range(100))])
+    got = [r.text for r in line_dedup.without_boilerplate(rows).orderBy("doc_id").collect()]
+    assert got[:60] == [f"page {i}" for i in range(60)]
+    assert got[60:162] == copies + near_copies
+
+
 def test_personal_data_with_checksums_and_context(documents):
     # All numbers and addresses are made up for the test.
     texts = {
