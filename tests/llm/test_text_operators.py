@@ -135,6 +135,9 @@ def test_personal_data_with_checksums_and_context(documents):
         "4111 1111 1111 1111, 4111 1111 1111 1112": ["card:0:19"],
         "+1 (243) 555-5526 or +1 2": ["phone:0:17"],
         "pay to GB82 WEST 1234 5698 7654 32 or GB83 WEST 1234 5698 7654 32": ["iban:7:34"],
+        "GB82 WEST 1234 5698 7654 32 Thank you": ["iban:0:27"],
+        "DE89370400440532013000 Bitte, DE89370400440532013000 2024": ["iban:0:22", "iban:30:52"],
+        "DE89 3704 0044 0532 0130 00 BIC COBADEFF": ["iban:0:27"],
         "my card is 378282246310005": ["short_card:11:26"],
         "number 378282246310005": [],
         "." * 50_000 + "a" * 50_000: [],
