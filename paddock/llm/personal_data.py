@@ -153,8 +153,10 @@ def spans(text: Column, kind: Kind) -> Column:
     def scored(found: Column) -> Column:
         start = found["end"] - F.char_length(found["match"])
         from_ = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-        near = F.substring(text, from_ + 1, start - from_)
-        score = F.when(near.rlike(rf"(?i)\b({kind.context})"), min(1.0, kind.score + CONTEXT_SCORE)).otherwise(kind.score)
+        before = F.substring(text, from_ + 1, start - from_)
+        after = F.substring(text, found["end"] + 1, F.lit(CONTEXT_CHARS))
+        near = F.concat_ws("\n", before, after).rlike(rf"(?i)\b({kind.context})")
+        score = F.when(near, min(1.0, kind.score + CONTEXT_SCORE)).otherwise(kind.score)
         return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), found["end"].alias("end"), score.alias("score"))
 
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))

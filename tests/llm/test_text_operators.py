@@ -139,6 +139,7 @@ def test_personal_data_with_checksums_and_context(documents):
         "DE89370400440532013000 Bitte, DE89370400440532013000 2024": ["iban:0:22", "iban:30:52"],
         "DE89 3704 0044 0532 0130 00 BIC COBADEFF": ["iban:0:27"],
         "my card is 378282246310005": ["short_card:11:26"],
+        "378282246310005 (Amex card)": ["short_card:0:15"],
         "number 378282246310005": [],
         "." * 50_000 + "a" * 50_000: [],
     }
