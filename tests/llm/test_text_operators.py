@@ -127,6 +127,13 @@ def test_groups_of_copies_keep_their_lines(documents):
     assert got[60:162] == copies + near_copies
 
 
+def test_small_sites_lose_what_most_of_their_pages_share(documents):
+    pages = [(f"menu\npage {i}", "small") for i in range(5)] + [("alone", "small")]
+    editions = [(f"a report\nedition {i}", "other") for i in range(3)] + [(f"page {i}", "other") for i in range(9)]
+    got = [r.text for r in line_dedup.without_boilerplate(documents([*pages, *editions])).orderBy("doc_id").collect()]
+    assert got == [f"page {i}" for i in range(5)] + ["alone"] + [text for text, _ in editions]
+
+
 def test_personal_data_with_checksums_and_context(documents):
     # All numbers and addresses are made up for the test.
     texts = {
