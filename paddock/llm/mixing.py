@@ -116,7 +116,13 @@ def mixture(
 
 
 def mixed(documents: DataFrame, **options) -> DataFrame:
-    """The mixture itself: every document's row as often as :func:`mixture` takes it, columns unchanged."""
-    copies = mixture(documents, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    repeated = documents.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """The mixture itself: every document's row as often as :func:`mixture` takes it, columns unchanged.
+
+    Rows without a doc_id are drawn by their text.
+    """
+    by_text = F.xxhash64("text").cast(documents.schema["doc_id"].dataType)
+    named = documents.withColumn("_id", F.coalesce("doc_id", by_text))
+    copies = mixture(named.withColumn("doc_id", F.col("_id")), **options).where("copies > 0")
+    copies = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies"))
+    repeated = named.join(copies, "_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(*documents.columns)

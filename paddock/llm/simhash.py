@@ -156,8 +156,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> Da
 def without_near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """One row of each group of near duplicates, the one with the smallest doc_id, with all its columns.
 
-    Of rows that repeat a doc_id one stays.
+    Of rows that repeat a doc_id one stays. Rows without a doc_id are not compared and all stay.
     """
-    classes = near_duplicates(documents, shingle, bits)
+    unnamed = documents.where(F.col("doc_id").isNull())
+    classes = near_duplicates(documents.where(F.col("doc_id").isNotNull()), shingle, bits)
     kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns)
+    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns).union(unnamed)

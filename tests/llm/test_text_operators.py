@@ -84,6 +84,14 @@ def test_one_row_of_each_group_stays_with_its_columns(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 9]
 
 
+def test_rows_without_an_id_stay_and_are_mixed(documents):
+    rows = documents(["a b c", "a b c", "q r s t u", "x y z"], ids=[4, 2, None, None])
+    kept = simhash.without_near_duplicates(rows)
+    assert sorted(r.text for r in kept.collect()) == ["a b c", "q r s t u", "x y z"]
+    mixed = mixing.mixed(kept).collect()  # one source, so every text is due once
+    assert sorted(r.text for r in mixed) == ["a b c", "q r s t u", "x y z"]
+
+
 def test_quality_measures_and_rules(documents, odd_texts):
     texts = [*some_texts(30, vocabulary=12), *odd_texts, "a|b #c\nx y\nx y\n \n", "GOOD DAY " + " ".join(f"W{i}X" for i in range(80))]
     got = {r.doc_id: r for r in quality_rules.assessed(documents(texts)).collect()}
