@@ -15,6 +15,7 @@ from paddock.llm import (
     language,
     line_dedup,
     mixing,
+    packing,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -100,3 +101,16 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document's tokens lie in training sequences of 2048, with a checksum of each piece."""
+    return packing.packed(_table(spark, tables_dir, "documents"), window=2048).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
