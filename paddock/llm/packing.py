@@ -106,7 +106,7 @@ def packed(
     end: int = 1,
     open_sequences: int = 128,
     least_piece: int = 32,
-    merged_tasks: int = 64,
+    merged_tasks: int = 16,
 ) -> DataFrame:
     """``doc_id, start, ids, doc_tokens, sequence_id, offset``: every document's token ids, dealt out to sequences.
 
