@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paddock.session import work_folder
+from paddock.session import stored
+
+__all__ = ["let", "stored", "words"]
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -23,14 +25,3 @@ def words(text: Column) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` applied to a value that is computed once, however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), 0)
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The frame written to the session's shared folder and read back.
-
-    Later steps neither recompute it nor depend on the executors that made it, and
-    Spark plans joins with its real size.
-    """
-    path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
