@@ -37,21 +37,15 @@ def _session():
 
 
 def load(args) -> None:
-    from paddock.plans import ingest, publish
+    from paddock.plans.drops import FailedLoad, load_drop
     from paddock.sources.feeds import FolderFeeds, TableFeeds
 
     spark = _session()
     source = TableFeeds(spark, args.feeds) if args.source_format == "tables" else FolderFeeds(spark, args.feeds)
-    lake = Lake(root=args.lake, tag=args.tag)
-    lake.attach(spark)
-    report = ingest.ingest_drop(spark, source, lake, args.data_source, args.drop)
-    report.show(truncate=False)
-    if any(r.status != "success" for r in report.collect()):
-        sys.exit(1)
-    publish.refresh_race_results(spark, lake, args.drop)
-    publish.refresh_standings(spark, lake, args.drop)
-    publish.rebuild_calculated(spark, lake)
-    publish.publish_dominance_views(spark, lake)
+    try:
+        load_drop(spark, source, Lake(root=args.lake, tag=args.tag), args.data_source, args.drop).show(truncate=False)
+    except FailedLoad as failure:
+        sys.exit(str(failure))
 
 
 def table(args) -> None:

@@ -45,6 +45,16 @@ def dynamic_overwrite(spark: SparkSession):
     return session_settings(spark, **{OVERWRITE_MODE_KEY: "dynamic"})
 
 
+def many_writers(spark: SparkSession):
+    """Partitioned writes use every core while the block runs, however few bytes they write.
+
+    A folder costs a file whatever its size, so hundreds of small folders would otherwise
+    be written one after the other by the few tasks that their bytes fill.
+    """
+    settings = {"parallelismFirst": "true", "minPartitionSize": "1k"}
+    return session_settings(spark, **{f"spark.sql.adaptive.coalescePartitions.{k}": v for k, v in settings.items()})
+
+
 def _rebalanced(df: DataFrame, column: str) -> DataFrame:
     # One shuffle that clusters rows by partition value, so each partition folder gets
     # few files; adaptive execution splits a partition value that holds far more rows.
@@ -59,12 +69,13 @@ def overwrite_table(df: DataFrame, table: str, partition_by: str | None = None)
     """Full refresh of a Parquet table (created if missing), optionally one folder per value."""
     spark = df.sparkSession
     if partition_by and spark.catalog.tableExists(table) and _is_external(spark, table):
-        with session_settings(spark, **{OVERWRITE_MODE_KEY: "static"}):
+        with session_settings(spark, **{OVERWRITE_MODE_KEY: "static"}), many_writers(spark):
             rows = df.select(*spark.table(table).columns)
             _rebalanced(rows, partition_by).write.insertInto(table, overwrite=True)
     elif partition_by:
         writer = _rebalanced(df, partition_by).write.format("parquet").mode("overwrite")
-        writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").saveAsTable(table)
+        with many_writers(spark):
+            writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic").saveAsTable(table)
     elif spark.catalog.tableExists(table):
         swap_table(df, table)
     else:
@@ -98,7 +109,8 @@ def write_external(df: DataFrame, table: str, path: str, partition_by: str | Non
     """Overwrite files at ``path`` and register them as an external table (dropping it keeps the files)."""
     rows = _rebalanced(df, partition_by) if partition_by else df
     writer = rows.write.format("parquet").mode("overwrite").option("path", path)
-    (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(table)
+    with many_writers(df.sparkSession):
+        (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(table)
 
 
 def register_location(
@@ -195,7 +207,7 @@ def replace_partitions(
         touched = delivered.select(F.col(column).alias("_touched")).distinct()
         gone = touched.join(kept, touched["_touched"].eqNullSafe(kept["_kept"]), "left_anti")
         emptied = [r[0] for r in gone.collect()]
-    with dynamic_overwrite(spark):
+    with dynamic_overwrite(spark), many_writers(spark):
         _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=True)
     drop_partitions(spark, table, column, emptied)
 
@@ -211,7 +223,8 @@ def drop_partitions_append(spark: SparkSession, df: DataFrame, table: str, colum
     values = [r[0] for r in df.select(column).distinct().collect()]
     drop_partitions(spark, table, column, values)
     target = spark.table(table).columns
-    _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=False)
+    with many_writers(spark):
+        _rebalanced(df.select(*target), column).write.insertInto(table, overwrite=False)
 
 
 def partition_values(spark: SparkSession, table: str) -> list[str]:

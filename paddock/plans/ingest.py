@@ -17,6 +17,7 @@ state. Text values are kept exactly as delivered (``\\N`` markers, spaces, case)
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -153,8 +154,15 @@ def pending(rows: DataFrame, last: str | None, file_date: str) -> DataFrame:
 
 def ingest_full(spark: SparkSession, source, lake: Lake, name: str, data_source: str, file_date: str) -> str:
     """Replace a processed table whole with one delivery of a feed (circuits, races, constructors,
-    pit stops, lap times, qualifying). Races get one folder per season."""
+    pit stops, lap times, qualifying). Races get one folder per season.
+
+    A table that a newer drop has filled is left as it is.
+    """
     table = lake.table("processed", name)
+    last = last_loaded(spark, lake, name)
+    if last is not None and last > file_date:
+        log_load(spark, lake, name, file_date, rows_in(spark, lake, name))
+        return table
     rows, seen = counted(shape(name, source.delivery(name, file_date), data_source, file_date))
     overwrite_table(rows, table, partition_by=PARTITION_COLUMN.get(name))
     log_load(spark, lake, name, file_date, seen.get["rows"])
@@ -189,11 +197,13 @@ def ingest_results(spark: SparkSession, source, lake: Lake, data_source: str, fi
     last = last_loaded(spark, lake, "results")
     delivered = pending(source.read("results"), last, file_date)
     if last is None:
-        overwrite_table(shape("results", latest_results(delivered), data_source, None), table, partition_by="race_id")
+        rows, seen = counted(shape("results", latest_results(delivered), data_source, None))
+        overwrite_table(rows, table, partition_by="race_id")
         record_deliveries(spark, lake, delivered)
+        total = seen.get["rows"]
     else:
-        apply_results(spark, lake, delivered, data_source)
-    log_load(spark, lake, "results", file_date, spark.table(table).count())
+        total = rows_in(spark, lake, "results") + apply_results(spark, lake, delivered, data_source).added
+    log_load(spark, lake, "results", file_date, total)
     return rows_per_race(spark.table(table))
 
 
@@ -236,27 +246,36 @@ def newer_than_stored(spark: SparkSession, table: str, rows: DataFrame, race_ids
     )
 
 
-def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_source: str) -> list:
+class Applied(NamedTuple):
+    """The races a delivery replaced (partition values, one per race) and by how many rows the table grew."""
+
+    races: list
+    added: int
+
+
+def apply_results(spark: SparkSession, lake: Lake, delivered: DataFrame, data_source: str) -> Applied:
     """Apply delivered results rows (any drops, any order) to the processed results table.
 
     Replaces the races whose delivery is at least as new as the stored one and records
-    the deliveries in the manifest. Only those races' folders are read. Returns their
-    ids (partition values, one per race).
+    the deliveries in the manifest. Only those races' folders are read and counted.
     """
     table = lake.table("processed", "results")
     incoming = [r[0] for r in delivered.select("raceId").distinct().collect()]
     if not incoming:
-        return []
+        return Applied([], 0)
     shaped = shape("results", latest_results(delivered), data_source, None)
     fresh = newer_than_stored(spark, table, shaped, incoming).persist()
     try:
-        race_ids = [r[0] for r in fresh.select("race_id").distinct().collect()]
-        if race_ids:
+        rows = dict(fresh.groupBy("race_id").count().collect())
+        added = sum(rows.values())
+        if rows and spark.catalog.tableExists(table):
+            added -= in_partitions(spark.table(table), "race_id", list(rows)).count()
+        if rows:
             replace_partitions(spark, fresh, table, "race_id")
     finally:
         fresh.unpersist()
     record_deliveries(spark, lake, delivered)
-    return race_ids
+    return Applied(list(rows), added)
 
 
 def rows_per_race(results: DataFrame) -> DataFrame:

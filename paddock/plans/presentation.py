@@ -23,7 +23,7 @@ RACE_RESULTS_COLUMNS = [
 ]
 
 
-def race_results(
+def joined_results(
     results: DataFrame,
     races: DataFrame,
     circuits: DataFrame,
@@ -47,8 +47,14 @@ def race_results(
     circuit = circuits.select("circuit_id", F.col("location").alias("circuit_location"))
     team = constructors.select("constructor_id", F.col("name").alias("team"))
     placed = r.join(race, "race_id").join(circuit, "circuit_id").join(team, "constructor_id")
-    joined = with_driver_as_of(placed, driver_history)
-    return joined.withColumn("created_date", F.current_timestamp()).select(*RACE_RESULTS_COLUMNS)
+    return with_driver_as_of(placed, driver_history).withColumn("created_date", F.current_timestamp())
+
+
+def race_results(
+    results: DataFrame, races: DataFrame, circuits: DataFrame, driver_history: DataFrame, constructors: DataFrame
+) -> DataFrame:
+    """The published columns of the joined results."""
+    return joined_results(results, races, circuits, driver_history, constructors).select(*RACE_RESULTS_COLUMNS)
 
 
 DRIVER_KEYS = ["driver_name", "driver_nationality", "team"]

@@ -134,3 +134,23 @@ def drop_corrections(delivered: DataFrame) -> DataFrame:
     return both.select(
         "race_id", "result_id", "earlier_drop", "later_drop", change.alias("change")
     ).where(F.col("change").isNotNull())
+
+
+def driver_identity_audit(joined_results: DataFrame) -> DataFrame:
+    """Drivers whom reports by name count as several people, and different drivers whom they mix into one.
+
+    ``joined_results`` are the rows of race_results with their ``driver_id``. One row per driver id, name and
+    nationality where the id has several of these (``split``) or another id has the same name
+    (``shared``). Values are compared exactly, NULL with NULL too.
+    """
+    groups = joined_results.groupBy("driver_id", "driver_name", "driver_nationality").agg(
+        F.count("*").alias("results"), F.sum("points").cast("double").alias("points")
+    )
+    of_driver, of_name = Window.partitionBy("driver_id"), Window.partitionBy("driver_name")
+    marked = groups.select(
+        "driver_id", "driver_name", "driver_nationality",
+        (F.count("*").over(of_driver) > 1).alias("split"),
+        (F.min("driver_id").over(of_name) < F.max("driver_id").over(of_name)).alias("shared"),
+        "results", "points",
+    )
+    return marked.where("split OR shared")

@@ -59,6 +59,46 @@ def race_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
     )
 
 
+def pit_stop_undercuts(laps: DataFrame, pit_stops: DataFrame, closest_ms: int = 3000, within_laps: int = 5) -> DataFrame:
+    """Pit stops made before a rival close ahead stopped, with the gap before and after both stops.
+
+    A rival was ahead by at most ``closest_ms`` at the end of the lap before the stop, and stopped next 1 to
+    ``within_laps`` laps after it. Of several, the closest counts, then the lowest ``driver_id``.
+    ``gap_after_ms`` is the gap one lap after the rival's stop; below 0, the stop gained the place.
+
+    Drivers meet only where one stops: every stop is listed for the few laps before it on which a driver
+    behind could answer, and gaps are compared within time buckets as wide as the largest gap.
+    """
+    elapsed = race_gap_chart(laps).where("elapsed_ms IS NOT NULL").select("race_id", "driver_id", "lap", "elapsed_ms")
+    stops = pit_stops.where("driver_id IS NOT NULL AND lap IS NOT NULL").select("race_id", "driver_id", "lap").distinct()
+    previous = F.lag("lap", 1, 0).over(Window.partitionBy("race_id", "driver_id").orderBy("lap"))
+    first = F.greatest(previous + 1, F.col("lap") - within_laps)
+    answered = stops.withColumn("first", first).where(F.col("first") < F.col("lap"))
+    answered = answered.select("race_id", "driver_id", F.col("lap").alias("rival_lap"), F.explode(F.sequence("first", F.col("lap") - 1)).alias("lap"))
+
+    def before(rows: DataFrame) -> DataFrame:
+        """Rows with the driver's time at the end of the lap before ``lap``."""
+        return rows.join(elapsed.withColumn("lap", F.col("lap") + 1), ["race_id", "driver_id", "lap"])
+
+    bucket = F.floor(F.col("elapsed_ms") / closest_ms)
+    rivals = before(answered).select(
+        "race_id", "lap", bucket.alias("bucket"), "rival_lap", F.col("driver_id").alias("rival_id"), F.col("elapsed_ms").alias("rival_ms")
+    )
+    own = before(stops).withColumn("bucket", F.explode(F.array(bucket, bucket - 1)))
+    met = own.join(rivals, ["race_id", "lap", "bucket"]).withColumn("gap_before_ms", F.col("elapsed_ms") - F.col("rival_ms"))
+    met = met.where(F.col("gap_before_ms").between(1, closest_ms)).groupBy("race_id", "driver_id", "lap").agg(
+        F.min(F.struct("gap_before_ms", "rival_id", "rival_lap")).alias("rival")
+    )
+    after = met.select("race_id", "driver_id", "lap", "rival.rival_id", "rival.rival_lap", "rival.gap_before_ms")
+    for driver, name in (("driver_id", "own_after"), ("rival_id", "rival_after")):
+        then = elapsed.select("race_id", F.col("driver_id").alias(driver), (F.col("lap") - 1).alias("rival_lap"), F.col("elapsed_ms").alias(name))
+        after = after.join(then, ["race_id", driver, "rival_lap"], "left")
+    gap_after = F.col("own_after") - F.col("rival_after")
+    return after.select(
+        "race_id", "driver_id", "lap", "rival_id", "rival_lap", "gap_before_ms", gap_after.alias("gap_after_ms"), (gap_after < 0).alias("gained")
+    )
+
+
 def _against_teammates(entries: DataFrame, place: str) -> DataFrame:
     """``race_id, driver_id, rivals, beaten``: teammates met in a race and those placed behind.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from paddock.plans import ingest
 from paddock.plans.drivers import driver_history
-from paddock.plans.presentation import calculated_race_results, race_results
+from paddock.plans.presentation import RACE_RESULTS_COLUMNS, calculated_race_results, joined_results
 
 DEFAULT_DATA_SOURCE = "racing_feed"
 
@@ -43,8 +43,9 @@ class AsOf:
     def driver_history(self) -> DataFrame:
         return driver_history(self.driver_deliveries)
 
-    def race_results(self) -> DataFrame:
-        return race_results(
+    def joined_results(self) -> DataFrame:
+        """The rows of ``race_results`` with the ids they were joined on."""
+        return joined_results(
             self.processed("results"),
             self.processed("races"),
             self.processed("circuits"),
@@ -52,6 +53,9 @@ class AsOf:
             self.processed("constructors"),
         )
 
+    def race_results(self) -> DataFrame:
+        return self.joined_results().select(*RACE_RESULTS_COLUMNS)
+
     def calculated_race_results(self) -> DataFrame:
         return calculated_race_results(
             self.processed("results"),

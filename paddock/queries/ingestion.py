@@ -74,11 +74,11 @@ def ingest_drop(spark: SparkSession, tables_dir: str, data_source: str = DEFAULT
     return ingest.ingest_drop(spark, source, lake, data_source, file_date or latest_drop(source))
 
 
-def drop_audit(spark: SparkSession, tables_dir: str, file_date: str = "2021-03-28") -> DataFrame:
+def drop_audit(spark: SparkSession, tables_dir: str, file_date: str = "2021-03-21") -> DataFrame:
     """Rows per race in one delivered results drop, read with the schema the data itself carries."""
     delivered = feeds(spark, tables_dir).explore("results", file_date)
     return (
         delivered.groupBy(F.col("raceId").cast("bigint").alias("race_id"))
         .agg(F.count("*").alias("rows"))
-        .orderBy(F.desc("rows"))
+        .orderBy(F.desc("race_id"))
     )

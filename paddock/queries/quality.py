@@ -57,3 +57,8 @@ def driver_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.driver_history().select(
         "driver_id", "forename", "surname", "number", "nationality", "dob", "valid_from", "valid_to", "is_current"
     )
+
+
+def driver_identity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where race results by driver name split one driver or merge several."""
+    return quality.driver_identity_audit(as_of_latest(spark, tables_dir).joined_results())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import model, racecraft, reports
 from paddock.plans.ratings import driver_ratings
+from paddock.plans.strength import driver_and_car_strength as strength
 from paddock.queries import as_of_latest, feeds
 from paddock.session import work_folder
 
@@ -178,3 +179,15 @@ def season_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("year").alias("race_year"), F.col("raceId").alias("race_id"), "round", F.col("date").alias("race_date")
         )
     )
+
+
+def driver_and_car_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strong every driver and every car was, each judged apart from the other."""
+    v = as_of_latest(spark, tables_dir)
+    return strength(v.processed("results"), v.processed("races"))
+
+
+def pit_stop_undercuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops made shortly before a rival close ahead stopped, and whether they gained the place."""
+    v = as_of_latest(spark, tables_dir)
+    return racecraft.pit_stop_undercuts(v.processed("lap_times"), v.processed("pit_stops"))

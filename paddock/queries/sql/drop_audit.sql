@@ -1,2 +1,2 @@
--- Rows per race in the 2021-03-28 results drop.
-SELECT raceId AS race_id, count(*) AS rows FROM results WHERE file_date = '2021-03-28' GROUP BY raceId ORDER BY rows DESC
+-- Rows per race in the first results drop.
+SELECT raceId AS race_id, count(*) AS rows FROM results WHERE file_date = '2021-03-21' GROUP BY raceId ORDER BY race_id DESC

@@ -173,3 +173,38 @@ def test_replaying_an_older_drop_undoes_nothing(spark):
     assert _state(spark, lake, "drivers", ["driver_id", "name", "file_date"]) == drivers
     assert _state(spark, lake, "driver_history", ["driver_id", "name", "valid_from"]) == history
     assert ingest.rows_in(spark, lake, "results") == len(results)
+
+
+PRESENTATION = ("race_results", "driver_standings", "constructor_standings", "calculated_race_results")
+
+
+def _publish(spark, source, lake, drop):
+    for name in ("circuits", "races", "constructors", "drivers", "results"):
+        ingest.ingest_feed(spark, source, lake, name, "test", drop)
+    publish.refresh_race_results(spark, lake, drop)
+    publish.refresh_standings(spark, lake, drop)
+    publish.rebuild_calculated(spark, lake)
+
+
+def _published(spark, lake):
+    return {t: sorted(map(str, spark.table(lake.table("presentation", t)).drop("created_date").collect())) for t in PRESENTATION}
+
+
+def test_a_drop_loaded_late_ends_like_one_loaded_in_time(spark):
+    missed = DROPS[1]
+    drivers = [*DRIVERS, (2, "yr", 5, "\\N", ("Yr", "Ven"), None, "Istrian", "u", DROPS[2])]
+    source = _feeds(spark, RESULTS, drivers)
+    without = _feeds(spark, [r for r in RESULTS if r[-1] != missed], [d for d in drivers if d[-1] != missed])
+    late, in_time = fresh_lake(spark, "late"), fresh_lake(spark, "in_time")
+    for drop in DROPS:
+        _publish(spark, source, in_time, drop)
+        if drop != missed:
+            _publish(spark, without, late, drop)
+    assert _published(spark, late) != _published(spark, in_time)
+    for _ in range(2):  # loading it again changes nothing
+        _publish(spark, source, late, missed)
+        assert _published(spark, late) == _published(spark, in_time)
+        for table, cols in (("results", ["result_id", "points", "file_date"]), ("drivers", ["driver_id", "name", "file_date"]),
+                            ("circuits", ["circuit_id", "file_date"])):
+            assert _state(spark, late, table, cols) == _state(spark, in_time, table, cols)
+        assert ingest.rows_in(spark, late, "results") == spark.table(late.table("processed", "results")).count()
