@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from paddock.operators.writers import register_location
+from paddock.operators.writers import PREVIOUS, register_location
 from paddock.session import work_folder
 
 LAYERS = ("raw", "processed", "presentation")
@@ -29,7 +29,7 @@ TABLES: dict[str, dict[str, dict[str, str]]] = {
     },
     "presentation": {
         "race_results": {"race_id": "BIGINT"}, "driver_standings": {"race_year": "INT"},
-        "constructor_standings": {"race_year": "INT"}, "calculated_race_results": {},
+        "constructor_standings": {"race_year": "INT"}, "calculated_race_results": {}, "fastest_laps": {},
     },
 }
 
@@ -69,12 +69,25 @@ class Lake:
         """
         self.create(spark, *TABLES)
         for layer, tables in TABLES.items():
-            for name, partitions in tables.items():
-                if not self.exists(spark, layer, name) and _holds_rows(spark, f"{self.location(layer)}/{name}"):
-                    register_location(spark, self.table(layer, name), f"{self.location(layer)}/{name}", partitions)
+            for name in tables:
+                self.find(spark, layer, name)
                 if name == "load_log" and not self.exists(spark, layer, name):
                     return
 
+    def find(self, spark: SparkSession, layer: str, name: str) -> bool:
+        """Whether a table is stored; registers it if the catalog doesn't know it.
+
+        A table whose replacement was cut short while names were exchanged gets its name back.
+        """
+        table, previous = self.table(layer, name), f"{name}{PREVIOUS}"
+        if not self.exists(spark, layer, name) and self.exists(spark, layer, previous):
+            spark.sql(f"ALTER TABLE {self.table(layer, previous)} RENAME TO {table}")
+        for folder in (name, previous):
+            path = f"{self.location(layer)}/{folder}"
+            if not self.exists(spark, layer, name) and _holds_rows(spark, path):
+                register_location(spark, table, path, TABLES[layer][name])
+        return self.exists(spark, layer, name)
+
     def reset(self, spark: SparkSession, layer: str) -> None:
         """Empty a layer before a full reload: drop its database with every table, then recreate it.
 

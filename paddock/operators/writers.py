@@ -21,6 +21,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+PREVIOUS = "__previous"
 OVERWRITE_MODE_KEY = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -86,7 +87,8 @@ def swap_table(df: DataFrame, table: str) -> None:
     """Replace an unpartitioned table by ``df``, which may read the table itself.
 
     The new rows are written completely to a table of their own, which then takes the
-    old one's name. A write that fails leaves the old table as it was. An external table
+    old one's name. A write that fails leaves the old table as it was, and a stop while the
+    names are exchanged leaves it beside its name, where ``Lake.find`` looks for it. An external table
     keeps its folder: the complete rows are copied there, and their own table goes last.
     """
     spark = df.sparkSession
@@ -101,8 +103,11 @@ def swap_table(df: DataFrame, table: str) -> None:
             spark.table(staging).select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
         spark.sql(f"DROP TABLE {staging}")
     else:
-        spark.sql(f"DROP TABLE {table}")
+        previous = f"{table}{PREVIOUS}"
+        spark.sql(f"DROP TABLE IF EXISTS {previous}")  # left by a stop after an earlier exchange
+        spark.sql(f"ALTER TABLE {table} RENAME TO {previous}")
         spark.sql(f"ALTER TABLE {staging} RENAME TO {table}")
+        spark.sql(f"DROP TABLE {previous}")
 
 
 def write_external(df: DataFrame, table: str, path: str, partition_by: str | None = None) -> None:
