@@ -99,6 +99,27 @@ def pit_stop_undercuts(laps: DataFrame, pit_stops: DataFrame, closest_ms: int =
     )
 
 
+def race_slow_phases(laps: DataFrame, pit_stops: DataFrame, slow_from: float = 1.2) -> DataFrame:
+    """Phases in which the whole field of a race slowed down, as behind a safety car.
+
+    A lap is compared with the median of its driver's laps in that race, and a lap number by the median
+    over its drivers, so neither a slow car nor one driver's trouble counts. Laps with a pit stop are ignored. A
+    phase is an unbroken run of lap numbers that took at least ``slow_from`` times as long as usual.
+    """
+    stops = pit_stops.select("race_id", "driver_id", "lap")
+    timed = laps.groupBy("race_id", "driver_id", "lap").agg(F.min("milliseconds").alias("ms")).where("ms IS NOT NULL")
+    running = timed.join(stops, ["race_id", "driver_id", "lap"], "left_anti")
+    usual = running.groupBy("race_id", "driver_id").agg(F.median("ms").alias("usual"))
+    pace = running.join(usual, ["race_id", "driver_id"]).groupBy("race_id", "lap").agg(F.median(F.col("ms") / F.col("usual")).alias("slowness"))
+    race = Window.partitionBy("race_id").orderBy("lap")
+    runs = pace.where(F.col("slowness") >= slow_from).withColumn("run", F.col("lap") - F.row_number().over(race))
+    phases = runs.groupBy("race_id", "run").agg(
+        F.min("lap").alias("first_lap"), F.max("lap").alias("last_lap"), F.max("slowness").alias("slowness")
+    )
+    number = F.row_number().over(Window.partitionBy("race_id").orderBy("first_lap")).alias("phase")
+    return phases.select("race_id", number, "first_lap", "last_lap", "slowness")
+
+
 def _against_teammates(entries: DataFrame, place: str) -> DataFrame:
     """``race_id, driver_id, rivals, beaten``: teammates met in a race and those placed behind.
 

@@ -247,3 +247,59 @@ def qualifying_to_race_pace(qualifying: DataFrame, laps: DataFrame) -> DataFrame
         "race_id", "driver_id", "qualifying_ms", "race_lap_ms",
         F.round(F.col("race_lap_ms") / F.col("qualifying_ms"), 6).alias("race_to_qualifying"),
     )
+
+
+def retirement_causes(results: DataFrame, races: DataFrame, status: DataFrame) -> DataFrame:
+    """Per season, team and cause: cars that weren't classified, of all the team's entries that season.
+
+    ``results`` are delivered rows with ``statusId``, the text of a status number; ``status(statusId,
+    status)`` says what the numbers mean. A number without a meaning is the cause NULL.
+    """
+    meaning = status.select(F.col("statusId").cast("string").alias("statusId"), F.trim("status").alias("cause"))
+    out = F.col("position").isNull().alias("out")
+    rows = results.join(races.select("race_id", "race_year"), F.col("raceId") == F.col("race_id")).select(
+        "race_year", F.col("constructorId").alias("constructor_id"), out, F.when(out, F.col("statusId")).alias("statusId")
+    )
+    counted = rows.groupBy("race_year", "constructor_id", "out", "statusId").agg(F.count("*").alias("n"))
+    causes = counted.join(meaning, "statusId", "left").groupBy("race_year", "constructor_id", "out", "cause").agg(F.sum("n").alias("unclassified"))
+    entries = F.sum("unclassified").over(Window.partitionBy("race_year", "constructor_id"))
+    return causes.withColumn("entries", entries).where("out").select(
+        "race_year", "constructor_id", "cause", "unclassified", "entries", (F.col("unclassified") / F.col("entries")).alias("share")
+    )
+
+
+def title_decided_race(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Per season, the first race after which nobody could take the drivers' title from the leader any more.
+
+    ``races`` has ``race_id, race_year, race_date``. After a race, the later ones can bring a driver at most what
+    anyone got in each. Only the season's final leader can have decided it, so his running total is
+    compared with the best of all others; points are never negative, so totals only grow.
+    """
+    season = Window.partitionBy("race_year")
+    in_order = season.orderBy("race_number")
+    calendar = races.where("race_year IS NOT NULL").select(
+        "race_year", "race_id",
+        F.row_number().over(season.orderBy("race_date", "race_id")).alias("race_number"),
+        F.count("*").over(season).cast("int").alias("races"),
+    )
+    points = F.max(F.coalesce("points", F.lit(0.0))).cast("double").alias("points")
+    scored = results.where("driver_id IS NOT NULL").groupBy("race_id", "driver_id").agg(points).join(calendar, "race_id")
+    finals = scored.groupBy("race_year", "driver_id").agg(F.sum("points").alias("total"))
+    leaders = finals.groupBy("race_year").agg(F.max_by("driver_id", F.struct("total", "driver_id")).alias("leader"))
+    so_far = F.sum("points").over(Window.partitionBy("race_year", "driver_id").orderBy("race_number"))
+    totals = scored.withColumn("total", so_far).join(leaders, "race_year")
+    leads = F.col("driver_id") == F.col("leader")
+    after = calendar.join(
+        totals.groupBy("race_id").agg(
+            F.max("points").alias("most"), F.max(F.when(leads, F.col("total"))).alias("own"), F.max(F.when(~leads, F.col("total"))).alias("best")
+        ),
+        "race_id", "left",
+    )
+    still_open = F.coalesce(F.sum("most").over(season), F.lit(0.0)) - F.coalesce(F.sum("most").over(in_order), F.lit(0.0))
+    lead = F.coalesce(F.max("own").over(in_order), F.lit(0.0)) - F.coalesce(F.max("best").over(in_order), F.lit(0.0))
+    decided = F.when(F.col("lead") > F.col("open"), F.struct("race_number", "race_id", "lead"))
+    first = after.select("*", lead.alias("lead"), still_open.alias("open")).groupBy("race_year", "races").agg(F.min(decided).alias("first"))
+    return first.join(leaders, "race_year", "left").select(
+        "race_year", "races", F.when(F.col("first").isNotNull(), F.col("leader")).alias("driver_id"),
+        "first.race_id", "first.race_number", "first.lead",
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.plans import model, racecraft, reports
+from paddock.plans.ingest import latest_results
 from paddock.plans.ratings import driver_ratings
 from paddock.plans.strength import driver_and_car_strength as strength
 from paddock.queries import as_of_latest, feeds
@@ -191,3 +192,17 @@ def pit_stop_undercuts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stops made shortly before a rival close ahead stopped, and whether they gained the place."""
     v = as_of_latest(spark, tables_dir)
     return racecraft.pit_stop_undercuts(v.processed("lap_times"), v.processed("pit_stops"))
+
+
+def title_decided_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After which race of each season the drivers' title was decided."""
+    v = as_of_latest(spark, tables_dir)
+    races = v.source.read("races").select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), F.col("date").alias("race_date"))
+    return reports.title_decided_race(v.processed("results"), races)
+
+
+def retirement_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why cars of each team weren't classified, season by season."""
+    v = as_of_latest(spark, tables_dir)
+    results = latest_results(v.source.deliveries("results", v.up_to)).dropDuplicates()
+    return reports.retirement_causes(results, v.processed("races"), spark.read.parquet(f"{tables_dir}/status.parquet"))

@@ -208,3 +208,18 @@ def test_a_drop_loaded_late_ends_like_one_loaded_in_time(spark):
                             ("circuits", ["circuit_id", "file_date"])):
             assert _state(spark, late, table, cols) == _state(spark, in_time, table, cols)
         assert ingest.rows_in(spark, late, "results") == spark.table(late.table("processed", "results")).count()
+
+
+def test_kept_race_results_never_change(spark):
+    from pyspark.errors import AnalysisException
+
+    source, lake = _feeds(spark, RESULTS, DRIVERS), fresh_lake(spark, "kept")
+    _publish(spark, source, lake, DROPS[1])
+    kept = spark.table(publish.keep_race_results(spark, lake, "official"))
+    then = sorted(map(str, kept.collect()))
+    assert then == sorted(map(str, spark.table(lake.table("presentation", "race_results")).drop("created_date").collect()))
+    _publish(spark, source, lake, DROPS[2])
+    assert _published(spark, lake)["race_results"] != then
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_ALREADY_EXISTS"):
+        publish.keep_race_results(spark, lake, "official")
+    assert sorted(map(str, spark.table(lake.table("presentation", "official")).collect())) == then
