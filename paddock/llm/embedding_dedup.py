@@ -135,30 +135,9 @@ def _joined(left: np.ndarray, right: np.ndarray, axes: np.ndarray, width: float)
     yield from join(slice(0, len(left)), slice(0, len(right)))
 
 
-def near_vectors(vectors: DataFrame, similarity: float = 0.9, block: int = 1024, sample: int = 10_000) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding)``.
-
-    Two vectors are linked if their cosine, in double precision, is at least ``similarity``
-    (above 0). ``n_links`` counts the other vectors linked directly, ``component_id`` is the
-    smallest vec_id reachable over links, and ``kept`` marks the row that carries it.
-
-    Vectors that are null, zero, hold a null or non-finite component, or differ in length
-    from most others link with nothing. Equal vectors are compared once and counted as often
-    as they occur, rows that repeat a vec_id included. ``sample`` bounds the vectors that
-    the principal axes are taken from; the axes decide what can be skipped, not what is linked.
-    """
-    usable = vectors.select("vec_id", F.when(_usable(F.col("embedding")), F.col("embedding")).alias("embedding"))
-    lengths = usable.where("embedding IS NOT NULL").groupBy(F.size("embedding").alias("length")).count()
-    length = lengths.orderBy(F.desc("count"), "length").first()
-    usable = usable.withColumn("embedding", F.when(F.size("embedding") == (length.length if length else 0), F.col("embedding")))
-    distinct = stored(
-        usable.where("embedding IS NOT NULL").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
-        "distinct-vectors",
-    )
+def _links(distinct: DataFrame, length: int, similarity: float, block: int, sample: int) -> DataFrame:
+    """``id, links, near`` of distinct vectors of one length: how many vectors are near, and one that leads to their class."""
     n = distinct.count()
-    if n == 0:
-        alone = F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")
-        return vectors.select("vec_id", *alone)
     axes = _axes(distinct, n, sample)
     width = float(np.sqrt(2 - 2 * similarity))
     blocks = _sequence(distinct.select("id", "copies", "embedding"), axes, width, block)
@@ -170,7 +149,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9, block: int = 1024,
                 value = {name: batch[name][row] for name in batch.schema.names}
                 ids, others = (value[k].values.to_numpy() for k in ("ids", "other_ids"))
                 copies, other_copies = (value[k].values.to_numpy() for k in ("copies", "other_copies"))
-                left, right = (np.frombuffer(value[k].as_buffer(), np.float64).reshape(-1, length.length) for k in ("units", "other_units"))
+                left, right = (np.frombuffer(value[k].as_buffer(), np.float64).reshape(-1, length) for k in ("units", "other_units"))
                 same = value["block"] == value["other"]
                 links, back = np.zeros(len(ids), np.int64), np.zeros(len(others), np.int64)
                 found = []
@@ -196,7 +175,31 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9, block: int = 1024,
     first = blocks.select("block", *names)
     second = blocks.select(F.col("block").alias("other"), *(F.col(c).alias(f"other_{c}") for c in names))
     found = pairs.join(first, "block").join(second, "other").mapInArrow(link, "id bigint, links bigint, near bigint")
-    found = stored(found, "vector-links")
+    return stored(found, "vector-links")
+
+
+def near_vectors(vectors: DataFrame, similarity: float = 0.9, block: int = 1024, sample: int = 10_000) -> DataFrame:
+    """``vec_id, n_links, component_id, kept`` for every row of ``vectors(vec_id, embedding)``.
+
+    Two vectors are linked if their cosine, in double precision, is at least ``similarity``
+    (above 0). ``n_links`` counts the other vectors linked directly, ``component_id`` is the
+    smallest vec_id reachable over links, and ``kept`` marks the row that carries it.
+
+    Vectors that are null, zero, or hold a null or non-finite component link with nothing, nor do
+    vectors of different lengths with each other; each length is joined on its own. Equal
+    vectors are compared once and counted as often as they occur, rows that repeat a vec_id
+    included. ``sample`` bounds the vectors that the principal axes are taken from; the axes
+    decide what can be skipped, not what is linked.
+    """
+    usable = vectors.select("vec_id", F.when(_usable(F.col("embedding")), F.col("embedding")).alias("embedding"))
+    distinct = stored(
+        usable.where("embedding IS NOT NULL").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
+        "distinct-vectors",
+    )
+    lengths = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]
+    found = distinct.sparkSession.createDataFrame([], "id bigint, links bigint, near bigint")
+    for length in sorted(lengths):
+        found = found.unionByName(_links(distinct.where(F.size("embedding") == length), length, similarity, block, sample))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     classes = connected_components(found.where("id <> near").select(F.col("id").alias("a"), F.col("near").alias("b")))
     known = distinct.select("embedding", "id").join(counts, "id", "left").join(classes, F.col("id") == F.col("node"), "left")

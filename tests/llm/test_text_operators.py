@@ -135,11 +135,21 @@ def test_groups_of_copies_keep_their_lines(documents):
     assert got[60:162] == copies + near_copies
 
 
-def test_small_sites_lose_what_most_of_their_pages_share(documents):
-    pages = [(f"menu\npage {i}", "small") for i in range(5)] + [("alone", "small")]
-    editions = [(f"a report\nedition {i}", "other") for i in range(3)] + [(f"page {i}", "other") for i in range(9)]
-    got = [r.text for r in line_dedup.without_boilerplate(documents([*pages, *editions])).orderBy("doc_id").collect()]
-    assert got == [f"page {i}" for i in range(5)] + ["alone"] + [text for text, _ in editions]
+def test_boilerplate_matches_counting_pages(documents, odd_texts):
+    draw = random.Random(12)
+    pages = [("\n".join(f"line {int(draw.paretovariate(0.7))}" for _ in range(draw.randint(0, 9))), f"site {i % 7 * i % 5}") for i in range(300)]
+    pages += [(text, site) for text in odd_texts for site in (None, "few pages")] + [("menu\nown", "few pages"), ("menu\nother", "few pages")]
+    sites = {}
+    for text, site in set(pages):
+        sites.setdefault(site, []).append(set((text or "").split("\n")))
+    want = []
+    for text, site in pages:
+        shared = {line: sum(line in page for page in sites[site]) for line in (text or "").split("\n") if WORD.search(line)}
+        kept = [line for line in (text or "").split("\n") if shared.get(line, 0) < 3 or shared[line] <= 0.1 * len(sites[site])]
+        want.append(None if text is None else "\n".join(kept))
+    got = [r.text for r in line_dedup.without_boilerplate(documents(pages)).orderBy("doc_id").collect()]
+    assert got == want
+    assert sum(a != b[0] for a, b in zip(got, pages, strict=True)) > 50
 
 
 def test_personal_data_with_checksums_and_context(documents):

@@ -27,7 +27,7 @@ def test_vector_links_match_all_pairs(spark):
     centres = draw.normal(size=(12, 8))
     vectors = [(centres[i % 12] + draw.normal(scale=0.25, size=8)).tolist() for i in range(400)]
     vectors += vectors[:30] + [[2 * x for x in vectors[0]]]
-    unusable = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [float("inf")] * 8, [1.0], []]
+    unusable = [None, [0.0] * 8, [float("nan")] * 8, [None] * 8, [float("inf")] * 8, [0.0], []]
     rows = [(i, v, i) for i, v in enumerate(vectors + unusable)]
     got = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<DOUBLE>, links INT"), block=64)
     got = {r.vec_id: (r.n_links, r.component_id) for r in got.collect()}
@@ -40,6 +40,14 @@ def test_vector_links_match_all_pairs(spark):
     assert got == expected | {len(vectors) + i: (0, len(vectors) + i) for i in range(len(unusable))}
 
 
+def test_vectors_of_several_lengths(spark):
+    vectors = [[1.0, 0.0], [0.0, 1.0, 0.0], [2.0, 0.1], [1.0], [0.0, 1.0, 0.1], [-1.0], [3.0], [5.0, 0.0, 0.0], [5.0, 0.0, 0.0, 0.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_vectors(rows).collect()}
+    linked = {0: (1, 0), 2: (1, 0), 1: (1, 1), 4: (1, 1), 3: (1, 3), 6: (1, 3)}
+    assert got == linked | {i: (0, i) for i in (5, 7, 8)}
+
+
 def test_no_usable_vector(spark):
     empty = spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<FLOAT>")
     assert embedding_dedup.near_vectors(empty).count() == 0
