@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import os
-import struct
 import unicodedata
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-KNOWN_WORDS = 500_000
-KNOWN_PAIRS = 1_000_000
+KNOWN_WORDS = 100_000
+KNOWN_PAIRS = 200_000
+LONG_WORD = 200
 CHUNK = 1024
+DECODED_AT_ONCE = 100_000
 
 
 def _byte_characters() -> dict[int, str]:
@@ -81,7 +83,7 @@ class WordPairEncoder:
             else:
                 return True
 
-    def last_token(self, tail: str, last: list[int], suffixes: dict[str, int]) -> int:
+    def last_token(self, tail: str, last: Sequence[int], suffixes: dict[str, int]) -> int:
         """The last token of a prefix that ends in ``tail``, from the last tokens of all shorter prefixes.
 
         A sequence of tokens is the encoding of its text if and only if each neighbouring
@@ -119,16 +121,30 @@ class WordPairEncoder:
             del last[depth:]
             tail = (tail + self.characters[byte])[-self.longest :]
             if word := node.pop(WORD_END, None):
-                token = self.last_token(tail, last, self.final)
-                at, found = depth + 1 - self.sizes[token], [token]
-                while at:
-                    found.append(token := last[at - 1])
-                    at -= self.sizes[token]
-                self.words[word] = struct.pack(f"<{len(found)}I", *reversed(found))
+                self.words[word] = self._read_back(tail, last)
             if node:
                 last.append(self.last_token(tail, last, self.inner))
                 branches += [(child, b, depth + 1, tail) for b, child in node.items()]
 
+    def _read_back(self, tail: str, last: Sequence[int]) -> bytes:
+        """The ids of a whole word that ends in ``tail``, from the last tokens of its shorter prefixes."""
+        token = self.last_token(tail, last, self.final)
+        at, found = len(last) + 1 - self.sizes[token], array("I", [token])
+        while at:
+            found.append(token := last[at - 1])
+            at -= self.sizes[token]
+        return np.array(found[::-1], "<u4").tobytes()
+
+    def spell(self, word: str) -> bytes:
+        """One word's ids without a trie, in a few bytes of memory for each of its own."""
+        data = word.encode()
+        last, tail = array("I"), ""
+        for at, byte in enumerate(data, 1):
+            tail = (tail + self.characters[byte])[-self.longest :]
+            if at < len(data):
+                last.append(self.last_token(tail, last, self.inner))
+        return self._read_back(tail, last)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         pieces = [list(self._pieces(text)) for text in texts]
@@ -137,8 +153,13 @@ class WordPairEncoder:
         new = set().union(*pieces) - self.words.keys()
         special = new & self.special.keys()
         self.words |= {s: self.special[s].to_bytes(4, "little") for s in special}
-        self.learn(new - special)
-        return [b"".join(map(self.words.__getitem__, p)) for p in pieces]
+        long = {word for word in new - special if len(word) > LONG_WORD}  # they share little and would fill the cache
+        self.words |= {word: self.spell(word) for word in long}
+        self.learn(new - special - long)
+        ids = [b"".join(map(self.words.__getitem__, p)) for p in pieces]
+        for word in long:
+            del self.words[word]
+        return ids
 
     def _pieces(self, text: str) -> Iterator[str]:
         parts = self.cut.split(text) if self.cut and "<" in text else [text]
@@ -151,7 +172,9 @@ class WordPairEncoder:
 
     def decode(self, ids: bytes) -> str:
         """The tokens of encoded ids joined by single spaces, special tokens included."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        found = np.frombuffer(ids, "<u4")
+        parts = (found[at : at + DECODED_AT_ONCE].tolist() for at in range(0, len(found), DECODED_AT_ONCE))
+        return " ".join(" ".join(map(self.tokens.__getitem__, part)) for part in parts)
 
 
 @lru_cache(maxsize=1)

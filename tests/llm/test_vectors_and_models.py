@@ -58,6 +58,7 @@ def test_encoding_equals_the_library(documents, odd_texts):
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     draw = random.Random(4)
     texts = [*odd_texts, "It's <|endoftext|> here", "ΣΑΣ İstanbul ½ 123 !!??", "aaaaaaaaaaa aoaoaoao"]
+    texts += ["".join(draw.choices("etaoinéß", k=size)) for size in (199, 200, 201, 150_000)]
     texts += ["".join(draw.choices("etaoin shrdlu'é", k=200)) for _ in range(200)]
     for text, row in zip(texts, bpe.encoded(documents(texts)).orderBy("doc_id").collect(), strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
@@ -65,6 +66,10 @@ def test_encoding_equals_the_library(documents, odd_texts):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_no_documents_to_encode(documents):
+    assert bpe.encoded(documents([])).count() == 0
+
+
 def test_the_classifier_separates_held_out_labels(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     rows, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
