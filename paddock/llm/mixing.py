@@ -38,13 +38,16 @@ def shares(total: float, weights: np.ndarray, most: np.ndarray) -> np.ndarray:
 
 def _rates(totals: list, weights: Sequence[float], most_copies: float) -> list[tuple]:
     """Per source and preference: the source's size and target, and the copies to take of each document."""
-    sources = sorted({r["source"] for r in totals}, key=lambda s: (s is None, s or ""))
-    size = np.array([sum(r["size"] for r in totals if r["source"] == s) for s in sources], float)
+    rows: dict[str | None, list] = {}
+    for r in totals:
+        rows.setdefault(r["source"], []).append(r)
+    sources = sorted(rows, key=lambda s: (s is None, s or ""))
+    size = np.array([sum(r["size"] for r in rows[s]) for s in sources], float)
     weight = np.array([weights[i % len(weights)] for i in range(len(sources))], float)
     target = shares(size.sum(), weight, most_copies * size)
     found = []
     for s, of_source, aim in zip(sources, size, target, strict=True):
-        own = [r for r in totals if r["source"] == s]
+        own = rows[s]
         sizes = np.array([r["size"] for r in own], float)
         taken = shares(aim, sizes * [r["preference"] for r in own], most_copies * sizes)
         copies = taken / np.maximum(sizes, 1)
@@ -69,6 +72,7 @@ def mixture(
     A document due 1.3 copies is taken once for certain, and a second time with odds of
     0.3: the open copies of a source are ranked by random odds over inclusion odds and
     taken in that order until the source's words are reached, to within one document.
+    Documents due a whole number of copies add nothing to that ranking and are spread over it.
 
     Returns ``doc_id, size, source_size, target, copies`` for every row. Null and empty
     texts have size 0 and are never copied. The same ids give the same sample on every
@@ -92,7 +96,7 @@ def mixture(
     ranked = (
         sized.join(rates, same)
         .withColumns({"random": random, "chance": chance, "whole": F.floor("due")})
-        .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
+        .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(F.col("random")))
         .withColumn("bin", F.least(F.floor(F.col("rank") * BINS), F.lit(BINS - 1)))
         .withColumn("open_size", F.when(F.col("chance") > 0, F.col("size")).otherwise(0))
     )
