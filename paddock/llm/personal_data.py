@@ -13,6 +13,8 @@ from paddock.llm.text import let
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
 LEAST_SCORE = 0.5
+RUN = 512
+BLOCK_CHARS = 1024
 
 
 def _digits(value: Column) -> Column:
@@ -134,6 +136,26 @@ FURTHER_KINDS = (
 KINDS = BASE_KINDS + FURTHER_KINDS
 
 
+def running_totals(steps: Column) -> Column:
+    """The running totals of an array of integers.
+
+    Appending to an array copies it, so totals are built in short runs and each run is then
+    raised by what stands before it.
+    """
+
+    def totals(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(steps), F.lit(1)), F.lit(RUN))
+    runs = F.transform(starts, lambda at: F.slice(totals(F.slice(steps, at, F.lit(RUN)), F.lit(0)), 2, RUN))
+
+    def raised(runs: Column) -> Column:
+        before = totals(F.transform(runs, lambda run: F.coalesce(F.try_element_at(run, F.lit(-1)), F.lit(0))), F.lit(0))
+        return let(before, lambda b: F.flatten(F.transform(runs, lambda run, i: F.transform(run, lambda x: x + F.get(b, i)))))
+
+    return let(runs, raised)
+
+
 def spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind as an array of ``kind, start, end, score``, in text order.
 
@@ -145,16 +167,18 @@ def spans(text: Column, kind: Kind) -> Column:
     def placed(found: Column) -> Column:
         between = F.slice(F.split(text, kind.pattern), F.lit(1), F.size(found))
         steps = F.zip_with(between, found, lambda gap, match: F.char_length(gap) + F.char_length(match))
-        ends = F.aggregate(
-            steps, F.array(F.lit(0)), lambda sums, step: F.concat(sums, F.array(F.element_at(sums, -1) + step))
-        )
-        return let(ends, lambda e: F.transform(found, lambda match, i: F.struct(match.alias("match"), F.get(e, i + 1).alias("end"))))
+        ends = let(steps, running_totals)
+        return F.zip_with(found, ends, lambda match, end: F.struct(match.alias("match"), end.alias("end")))
+
+    def scored(found: Column, blocks: Column) -> Column:
+        def part(at: Column, size: Column) -> Column:
+            block = F.floor(at / BLOCK_CHARS).cast("int")
+            return F.substring(F.concat_ws("", F.get(blocks, block), F.get(blocks, block + 1)), at % BLOCK_CHARS + 1, size)
 
-    def scored(found: Column) -> Column:
         start = found["end"] - F.char_length(found["match"])
         from_ = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, from_ + 1, start - from_)
-        after = F.substring(text, found["end"] + 1, F.lit(CONTEXT_CHARS))
+        before = part(from_, start - from_)
+        after = part(found["end"], F.lit(CONTEXT_CHARS))
         near = F.concat_ws("\n", before, after).rlike(rf"(?i)\b({kind.context})")
         score = F.when(near, min(1.0, kind.score + CONTEXT_SCORE)).otherwise(kind.score)
         return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), found["end"].alias("end"), score.alias("score"))
@@ -164,7 +188,12 @@ def spans(text: Column, kind: Kind) -> Column:
 
     def confirmed(found: Column) -> Column:
         sure = F.filter(placed(found), lambda x: kind.confirmed(x["match"]))
-        return F.filter(F.transform(sure, scored), lambda x: x["score"] >= LEAST_SCORE)
+        return let(sure, lambda sure: F.when(F.size(sure) == 0, none).otherwise(with_context(sure)))
+
+    def with_context(sure: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))  # a place in a long text is slow to reach
+        rated = let(blocks, lambda blocks: F.transform(sure, lambda found: scored(found, blocks)))
+        return F.filter(rated, lambda x: x["score"] >= LEAST_SCORE)
 
     return let(matches, lambda found: F.when(F.size(found) == 0, none).otherwise(confirmed(found)))
 
