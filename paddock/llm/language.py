@@ -81,13 +81,16 @@ class _Places(dict):
         return self[word]
 
 
-def train(labelled: DataFrame, most_documents: int = 2000) -> LanguageModel:
-    """A model from a random sample of about ``most_documents`` rows of ``labelled(text, lang)``.
+def train(labelled: DataFrame, per_language: int = 600) -> LanguageModel:
+    """A model from a random sample of about ``per_language`` rows of each language of ``labelled(text, lang)``.
 
-    Rows without a text or language are left out. The sample bounds the model's size.
+    Rare languages are learnt from as many documents as frequent ones, all of theirs if they
+    have fewer. Rows without a text or language are left out; repeated rows count each
+    time. The sample bounds the model's size.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").cast("string"))
-    sample = usable.sample(min(1.0, most_documents / max(1, usable.count())), seed=5)
+    shares = {lang: min(1.0, per_language / n) for lang, n in usable.groupBy("lang").count().collect()}
+    sample = usable.sampleBy("lang", shares, seed=5) if shares else usable
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -173,6 +173,30 @@ def test_personal_data_with_checksums_and_context(documents):
     assert got == [",".join(spans) for spans in texts.values()] + [""]
 
 
+def test_places_of_very_many_matches(documents):
+    # addresses and numbers made up for the test
+    text = " ".join(f"é{i},user{i}@example.org" for i in range(3000))
+    found = personal_data.with_personal_data(documents([text, ""])).orderBy("doc_id").collect()
+    places = [(m.start(), m.end()) for m in re.finditer(r"user[0-9]+@example\.org", text)]
+    assert [(s.start, s.end) for s in found[0].personal_data if s.kind == "email"] == places
+    assert found[1].personal_data == []
+    assert personal_data.with_personal_data(documents([])).count() == 0
+
+
+def test_context_counts_up_to_forty_characters_away(documents):
+    # a card number that passes its checksum, made up for the test
+    number = "378282246310005"
+    texts = [f"{'é ' * pad}amex {'. ' * gap}{number}" for pad in (0, 490, 505, 512) for gap in (17, 25)]
+    found = personal_data.with_personal_data(documents(texts)).orderBy("doc_id").collect()
+    assert [len(row.personal_data) for row in found] == [1, 0] * 4
+
+
+def test_documents_due_whole_copies_are_all_taken_alike(documents):
+    rows = documents([("w " * 5, "a")] * 50 + [("w " * 40, "b")] * 400)
+    copies = {r.doc_id: r.copies for r in mixing.mixture(rows).collect()}
+    assert {copies[i] for i in range(50)} == {3}  # the small source stops at its cap
+
+
 def test_a_mixture_meets_its_targets_and_caps(documents):
     texts = [("w " * (i % 40 + 1), source) for source in ("a", "b", "c", None) for i in range(400)] + [(None, "a"), ("", "z")]
     rows = documents(texts)
@@ -203,6 +227,14 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert right.first()[0] > 0.98
 
 
+def test_a_rare_language_is_learnt_beside_a_frequent_one(documents):
+    rows = documents(["the house and the tree"] * 3000 + ["das haus und der baum"] * 6)
+    labelled = rows.withColumn("lang", F.when(F.col("text").startswith("das"), "de").otherwise("en"))
+    model = language.train(labelled, per_language=20)
+    got = [r.lang_pred for r in language.identified(documents(["der baum", "the tree"]), model).orderBy("doc_id").collect()]
+    assert got == ["de", "en"]
+
+
 def test_texts_without_letters_have_no_language(documents):
     model = language.LanguageModel([("en", "the", 3), ("de", "der", 3)])
     got = [(r.lang_pred, r.score) for r in language.identified(documents([None, "12 ½ _", "the", "ther"]), model).collect()]
