@@ -30,6 +30,7 @@ TABLES: dict[str, dict[str, dict[str, str]]] = {
     "presentation": {
         "race_results": {"race_id": "BIGINT"}, "driver_standings": {"race_year": "INT"},
         "constructor_standings": {"race_year": "INT"}, "calculated_race_results": {}, "fastest_laps": {},
+        "season_drivers": {"race_year": "INT"},
     },
 }
 

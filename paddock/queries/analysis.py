@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paddock.operators.writers import overwrite_table
 from paddock.plans import analysis
 from paddock.queries import as_of_latest, new_lake
+from paddock.session import stored
 
 
 def _calculated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +44,13 @@ def dominant_driver_ranking(spark: SparkSession, tables_dir: str,
     return spark.table(f"global_temp.{name}")
 
 
+def dominance_rank_intervals(spark: SparkSession, tables_dir: str,
+                             min_races: int = analysis.DRIVER_MIN_RACES) -> DataFrame:
+    """How certain each place in the ranking of dominant drivers is."""
+    scores = _calculated(spark, tables_dir).select("driver_name", "calculated_points")
+    return analysis.dominance_rank_intervals(stored(scores, "scores"), min_races)
+
+
 def dominant_driver_trend(spark: SparkSession, tables_dir: str, k: int = 10,
                           min_races: int = analysis.DRIVER_MIN_RACES) -> DataFrame:
     calculated = _calculated(spark, tables_dir)
