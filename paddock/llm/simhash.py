@@ -130,7 +130,8 @@ def near_links(prints: DataFrame, bits: int = 3, block: int = 1024) -> DataFrame
     key = F.shiftleft(key, HALF).bitwiseOR(F.col("half").bitwiseAND(F.bitwise_not(bit)))
     clear = variants.where(~is_set).select(key.alias("variant"), "rest", "ids")
     filled = variants.where(is_set).select(key.alias("variant"), F.col("rest").alias("rest_2"), F.col("ids").alias("ids_2"))
-    off_by_one = clear.join(filled, "variant").select(*pair, F.lit(1).alias("apart"))
+    # Spark would judge the variants by the files they are made from and broadcast up to hundreds of times as much.
+    off_by_one = clear.join(filled.hint("merge"), "variant").select(*pair, F.lit(1).alias("apart"))
     pairs = alone.union(across).withColumn("apart", F.lit(0)).union(off_by_one)
     return pairs.mapInPandas(_links_within(bits), "a bigint, b bigint")
 

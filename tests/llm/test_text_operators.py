@@ -77,6 +77,13 @@ def test_links_of_a_large_group_are_found_in_blocks(spark):
     assert {r.node for r in found if r.component_id != r.node} | {min(linked)} == linked
 
 
+def test_variants_of_halves_are_never_broadcast(spark, capsys):
+    prints = spark.createDataFrame([(i * 7919, i) for i in range(50)], "fp BIGINT, id BIGINT")
+    capsys.readouterr()
+    simhash.near_links(prints).explain()
+    assert "SortMergeJoin [variant" in capsys.readouterr().out
+
+
 def test_one_row_of_each_group_stays_with_its_columns(documents):
     rows = documents(["a b c", "a b c", "q r s t u", "q r s t u"], ids=[4, 2, 9, 9])
     kept = simhash.without_near_duplicates(rows)
