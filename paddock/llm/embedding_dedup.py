@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from paddock.llm.components import connected_components, spanning_links
 from paddock.llm.text import stored
 
 FANOUT_BITS = 5
 LEAF = 256
+BLOCKS = 32
+BLOCK_BYTES = 16 << 20
 SLACK = 1e-9  # boxes are compared with room for rounding
 
 
@@ -36,6 +39,11 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _component(vectors: DataFrame) -> type:
+    """The narrowest type that holds the components as they are."""
+    return np.float32 if isinstance(vectors.schema["embedding"].dataType.elementType, FloatType) else np.float64
+
+
 def _axes(vectors: DataFrame, n: int, sample: int) -> np.ndarray:
     """The leading principal axes of the unit vectors, from a random sample of bounded size."""
     rows = vectors.select("embedding").sample(min(1.0, sample / max(1, n)), seed=3).limit(2 * sample).collect()
@@ -46,7 +54,7 @@ def _axes(vectors: DataFrame, n: int, sample: int) -> np.ndarray:
 
 def _sequence(vectors: DataFrame, axes: np.ndarray, width: float, block: int) -> DataFrame:
     """The vectors in grid order, packed in blocks of up to ``block`` with the box each block fills."""
-    dims = axes.shape[1]
+    dims, kind = axes.shape[1], _component(vectors)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,14 +77,15 @@ def _sequence(vectors: DataFrame, axes: np.ndarray, width: float, block: int) ->
         units = _unit(np.stack(rows["embedding"]))
         at = units @ axes
         box = {f"low_{d}": [at[:, d].min()] for d in range(dims)} | {f"high_{d}": [at[:, d].max()] for d in range(dims)}
-        columns = {"ids": [rows["id"].to_numpy()], "copies": [rows["copies"].to_numpy()], "units": [units.tobytes()]}
+        packed = np.stack(rows["embedding"]).astype(kind).tobytes()
+        columns = {"ids": [rows["id"].to_numpy()], "copies": [rows["copies"].to_numpy()], "vectors": [packed]}
         return pd.DataFrame({"block": [number]} | box | columns)
 
     box = ", ".join(f"{side}_{d} double" for side in ("low", "high") for d in range(dims))
     schema = vectors.schema.simpleString()[len("struct<") : -1].replace(":", " ", 3)
     placed = vectors.mapInArrow(place, f"{schema}, cell array<int>")
     ordered = placed.repartitionByRange("cell", "id").sortWithinPartitions("cell", "id").select("id", "copies", "embedding")
-    packed = ordered.mapInPandas(pack, f"block bigint, {box}, ids array<bigint>, copies array<bigint>, units binary")
+    packed = ordered.mapInPandas(pack, f"block bigint, {box}, ids array<bigint>, copies array<bigint>, vectors binary")
     return stored(packed, "grid-order")
 
 
@@ -136,8 +145,13 @@ def _joined(left: np.ndarray, right: np.ndarray, axes: np.ndarray, width: float)
 
 
 def _links(distinct: DataFrame, length: int, similarity: float, block: int, sample: int) -> DataFrame:
-    """``id, links, near`` of distinct vectors of one length: how many vectors are near, and one that leads to their class."""
-    n = distinct.count()
+    """``id, links, near`` of distinct vectors of one length: how many vectors are near, and one that leads to their class.
+
+    A block travels once per block near it, so blocks grow with the table instead of becoming more,
+    up to what a task holds with ease. ``block`` is the least size.
+    """
+    n, kind = distinct.count(), _component(distinct)
+    block = max(block, min(n // BLOCKS, BLOCK_BYTES // (np.dtype(kind).itemsize * max(1, length))))
     axes = _axes(distinct, n, sample)
     width = float(np.sqrt(2 - 2 * similarity))
     blocks = _sequence(distinct.select("id", "copies", "embedding"), axes, width, block)
@@ -149,7 +163,7 @@ def _links(distinct: DataFrame, length: int, similarity: float, block: int, samp
                 value = {name: batch[name][row] for name in batch.schema.names}
                 ids, others = (value[k].values.to_numpy() for k in ("ids", "other_ids"))
                 copies, other_copies = (value[k].values.to_numpy() for k in ("copies", "other_copies"))
-                left, right = (np.frombuffer(value[k].as_buffer(), np.float64).reshape(-1, length) for k in ("units", "other_units"))
+                left, right = (_unit(np.frombuffer(value[k].as_buffer(), kind).reshape(-1, length)) for k in ("vectors", "other_vectors"))
                 same = value["block"] == value["other"]
                 links, back = np.zeros(len(ids), np.int64), np.zeros(len(others), np.int64)
                 found = []
@@ -171,7 +185,7 @@ def _links(distinct: DataFrame, length: int, similarity: float, block: int, samp
                 told = (counts > 0) | (label != both)
                 yield pa.record_batch({"id": pa.array(both[told]), "links": pa.array(counts[told]), "near": pa.array(label[told])})
 
-    names = ["ids", "copies", "units"]
+    names = ["ids", "copies", "vectors"]
     first = blocks.select("block", *names)
     second = blocks.select(F.col("block").alias("other"), *(F.col(c).alias(f"other_{c}") for c in names))
     found = pairs.join(first, "block").join(second, "other").mapInArrow(link, "id bigint, links bigint, near bigint")

@@ -40,6 +40,21 @@ def test_vector_links_match_all_pairs(spark):
     assert got == expected | {len(vectors) + i: (0, len(vectors) + i) for i in range(len(unusable))}
 
 
+def test_blocks_grow_with_the_table(spark, monkeypatch):
+    counts, near_blocks = [], embedding_dedup._near_blocks
+
+    def counted(blocks, *rest):
+        counts.append(blocks.count())
+        return near_blocks(blocks, *rest)
+
+    monkeypatch.setattr(embedding_dedup, "_near_blocks", counted)
+    draw = np.random.default_rng(5)
+    rows = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(3000, 6)))]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>"), block=16)
+    assert found.count() == 3000
+    assert counts[0] <= 40  # of 188 with 16 vectors each
+
+
 def test_vectors_of_several_lengths(spark):
     vectors = [[1.0, 0.0], [0.0, 1.0, 0.0], [2.0, 0.1], [1.0], [0.0, 1.0, 0.1], [-1.0], [3.0], [5.0, 0.0, 0.0], [5.0, 0.0, 0.0, 0.0]]
     rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id BIGINT, embedding ARRAY<DOUBLE>")
