@@ -127,7 +127,8 @@ def _scanned(blocks: DataFrame, tiles: int, anchors: DataFrame, groups: int, fin
                 values = zip(*found, strict=True) if found else [()] * len(names)
                 yield pa.record_batch([pa.array(v, types[k]) for v, k in zip(values, kinds, strict=True)], names)
 
-    return blocks.join(everywhere, ["length", "tile"]).drop("tile").mapInArrow(scan_pairs, schema)
+    # Every anchor stands here once per block, which is too much to broadcast from a table of any size.
+    return blocks.join(everywhere.hint("merge"), ["length", "tile"]).drop("tile").mapInArrow(scan_pairs, schema)
 
 
 def _ranked(found: DataFrame, keys: list[str], count: int) -> DataFrame:

@@ -39,6 +39,13 @@ def test_negatives_equal_scoring_all_pairs(spark):
     assert sorted(tuple(r) for r in got.collect()) == want
 
 
+def test_anchors_dealt_to_all_blocks_are_never_broadcast(spark, capsys):
+    rows = [(i, [float(i % 7), 1.0], i % 3, 1, "x") for i in range(60)]
+    capsys.readouterr()
+    hard_negatives(spark.createDataFrame(rows, ROWS), F.col("vec_id") % 10 == 0).explain()
+    assert "SortMergeJoin [length" in capsys.readouterr().out
+
+
 def test_no_vectors(spark):
     assert hard_negatives(spark.createDataFrame([], ROWS), F.lit(True)).count() == 0
 
