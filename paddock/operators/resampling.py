@@ -6,11 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.ranking import rank_within
-
 
 def rank_intervals(
     rows: DataFrame, key: str, score: str, resamples: int = 2000, middle: float = 0.9, seed: int = 17
@@ -40,7 +38,9 @@ def rank_intervals(
     kind = rows.schema[key].dataType.simpleString()
     means = seeded.mapInPandas(draw, f"key {kind}, resample int, mean double")
     tail = (1 - middle) / 2
-    return rank_within(means, ["resample"], ["mean"]).groupBy(F.col("key").alias(key)).agg(
+    # A resample holds one row per key, so ranking it in a window needs no second pass and no join.
+    ranked = means.withColumn("rank", F.rank().over(Window.partitionBy("resample").orderBy(F.desc("mean"))))
+    return ranked.groupBy(F.col("key").alias(key)).agg(
         F.expr(f"percentile_disc({tail:.6f}) WITHIN GROUP (ORDER BY rank)").cast("int").alias("rank_low"),
         F.expr(f"percentile_disc({tail:.6f}) WITHIN GROUP (ORDER BY rank DESC)").cast("int").alias("rank_high"),
     )

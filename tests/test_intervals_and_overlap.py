@@ -44,6 +44,13 @@ def test_rank_intervals_agree_with_a_plain_bootstrap(spark):
     assert rank_intervals(frame.where("false"), "driver", "points").count() == 0
 
 
+def test_resamples_are_ranked_without_a_join(spark, capsys):
+    frame = spark.createDataFrame([(f"d{i % 9}", i % 5) for i in range(90)], "driver STRING, points INT")
+    capsys.readouterr()
+    rank_intervals(frame, "driver", "points").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_intervals_cover_the_ranking(spark, sf001):
     got = {r.driver_name: r for r in dominance_rank_intervals(spark, sf001, min_races=3).collect()}
     ranking = dominant_driver_ranking(spark, sf001, min_races=3).collect()
