@@ -156,3 +156,16 @@ def test_emptied_partitions_of_an_attached_table_stay_empty(spark, lake):
     replace_partitions(spark, again, table, "race_id", delivered=[10, 11, None])
     assert _rows(spark, table) == [(4, 1, 18.0, 10)]
     assert [r.result_id for r in spark.read.parquet(path).collect()] == [4]
+
+
+def test_many_folders_are_listed_by_few_tasks(spark):
+    table = fresh_lake(spark, "folders").table("processed", "results")
+    spark.sparkContext.setJobGroup("folders", "many folders")
+    try:
+        overwrite_table(spark.range(100).selectExpr("id AS result_id", "id AS race_id"), table, partition_by="race_id")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("folders") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= 64
+    assert spark.table(table).count() == 100
