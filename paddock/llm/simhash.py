@@ -112,6 +112,9 @@ def near_links(prints: DataFrame, bits: int = 3, block: int = 1024) -> DataFrame
     variant is equal and the bit left out is not; equal halves meet in their own group.
     The rest of the fingerprint is then compared. Large groups are compared block by
     block, and a block pair returns a spanning set of links instead of all of them.
+
+    Blocks are never broadcast: Spark would judge them by compressed files, and variants by
+    the files of the blocks that they repeat.
     """
     if not 0 <= bits <= 3:
         raise ValueError("two halves find differences of up to 3 bits")
@@ -122,7 +125,7 @@ def near_links(prints: DataFrame, bits: int = 3, block: int = 1024) -> DataFrame
     ).where("cut")
     pair = ["rest", "ids", "rest_2", "ids_2"]
     alone = same.select("rest", "ids", F.col("rest").alias("rest_2"), F.col("ids").alias("ids_2"))
-    across = same.where("cut").join(other, ["side", "half"]).where("part < part_2").select(*pair)
+    across = same.where("cut").join(other.hint("merge"), ["side", "half"]).where("part < part_2").select(*pair)
     bit = F.expr("shiftleft(1L, bit)")
     variants = blocks.select("side", "half", "rest", "ids", F.explode(F.sequence(F.lit(0), F.lit(HALF - 1))).alias("bit"))
     is_set = F.col("half").bitwiseAND(bit) != 0
@@ -130,7 +133,6 @@ def near_links(prints: DataFrame, bits: int = 3, block: int = 1024) -> DataFrame
     key = F.shiftleft(key, HALF).bitwiseOR(F.col("half").bitwiseAND(F.bitwise_not(bit)))
     clear = variants.where(~is_set).select(key.alias("variant"), "rest", "ids")
     filled = variants.where(is_set).select(key.alias("variant"), F.col("rest").alias("rest_2"), F.col("ids").alias("ids_2"))
-    # Spark would judge the variants by the files they are made from and broadcast up to hundreds of times as much.
     off_by_one = clear.join(filled.hint("merge"), "variant").select(*pair, F.lit(1).alias("apart"))
     pairs = alone.union(across).withColumn("apart", F.lit(0)).union(off_by_one)
     return pairs.mapInPandas(_links_within(bits), "a bigint, b bigint")

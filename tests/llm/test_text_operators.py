@@ -77,6 +77,13 @@ def test_links_of_a_large_group_are_found_in_blocks(spark):
     assert {r.node for r in found if r.component_id != r.node} | {min(linked)} == linked
 
 
+def test_blocks_of_large_groups_are_never_broadcast(spark, capsys):
+    prints = spark.createDataFrame([(i, i) for i in range(50)], "fp BIGINT, id BIGINT")
+    capsys.readouterr()
+    simhash.near_links(prints, block=8).explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+
+
 def test_variants_of_halves_are_never_broadcast(spark, capsys):
     prints = spark.createDataFrame([(i * 7919, i) for i in range(50)], "fp BIGINT, id BIGINT")
     capsys.readouterr()
