@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import dealt
+
 
 def race_gap_chart(laps: DataFrame) -> DataFrame:
     """Every driver's elapsed time after each lap, with place, gap to the leader and to the car ahead.
@@ -40,10 +42,9 @@ def race_stints(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
         "race_id", "driver_id", "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(False).alias("driven"), F.lit(1).alias("stop")
     )
     # The aggregate and the window both accept rows dealt by race and driver, so they share one shuffle.
+    recorded = driven.join(pit_stops.select("race_id").distinct(), "race_id", "left_semi").unionByName(stops)
     marked = (
-        driven.join(pit_stops.select("race_id").distinct(), "race_id", "left_semi")
-        .unionByName(stops)
-        .repartition("race_id", "driver_id")
+        dealt(recorded, "race_id", "driver_id")
         .groupBy("race_id", "driver_id", "lap")
         .agg(F.min("milliseconds").alias("ms"), F.bool_or("driven").alias("driven"), F.max("stop").alias("stop"))
     )

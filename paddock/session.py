@@ -46,6 +46,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/paddock/{purpose}-{uuid.uuid4().hex[:10]}"
 
 
+def dealt(df: DataFrame, *columns: str) -> DataFrame:
+    """The rows dealt by ``columns`` to as many partitions as the session sets for shuffles.
+
+    Adaptive execution merges partitions by their compressed size, and rows of a few small numbers
+    take fifty times as much memory once they are sorted. It leaves a number named outright.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The frame written to the session's shared folder and read back.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from paddock.lake import fresh_lake
 from paddock.operators.writers import in_partitions, overwrite_table
+from paddock.plans import racecraft
 from paddock.sources.feeds import TableFeeds
 
 
@@ -30,3 +31,16 @@ def test_partition_values_prune_folders(spark, capsys):
     assert "PartitionFilters: [race_id" in plan and "ReadSchema: struct<points:double>" in plan
     assert pruned.inputFiles() and all("race_id=1" in f or "race_id=3" in f for f in pruned.inputFiles())
     assert pruned.count() == 20
+
+
+def _laps(spark):
+    return spark.createDataFrame([(r, d, n, d, 90_000 + d) for r in range(3) for d in range(4) for n in range(1, 6)],
+                                 "race_id BIGINT, driver_id BIGINT, lap INT, position INT, milliseconds INT")
+
+
+def _stops(spark):
+    return spark.createDataFrame([(r, d, 2 + d) for r in range(3) for d in range(3)], "race_id BIGINT, driver_id BIGINT, lap INT")
+
+
+def test_stints_keep_every_shuffle_partition(spark):
+    assert racecraft.race_stints(_laps(spark), _stops(spark)).rdd.getNumPartitions() == 4
