@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import lap_time_ms
+from paddock.session import dealt
 
 
 def driver_career_summary(results: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def lap_position_changes(laps: DataFrame) -> DataFrame:
     (race, driver) both accept that partitioning.
     """
     rows = laps.where(F.col("position").isNotNull()).select("race_id", "driver_id", "lap", "position")
-    per_lap = rows.repartition("race_id", "driver_id").groupBy("race_id", "driver_id", "lap").agg(
+    per_lap = dealt(rows, "race_id", "driver_id").groupBy("race_id", "driver_id", "lap").agg(
         F.min("position").alias("position")
     )
     order = Window.partitionBy("race_id", "driver_id").orderBy("lap")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from paddock.lake import fresh_lake
 from paddock.operators.writers import in_partitions, overwrite_table
-from paddock.plans import racecraft
+from paddock.plans import racecraft, reports
 from paddock.sources.feeds import TableFeeds
 
 
@@ -44,3 +44,7 @@ def _stops(spark):
 
 def test_stints_keep_every_shuffle_partition(spark):
     assert racecraft.race_stints(_laps(spark), _stops(spark)).rdd.getNumPartitions() == 4
+
+
+def test_position_changes_keep_every_shuffle_partition(spark):
+    assert reports.lap_position_changes(_laps(spark)).rdd.getNumPartitions() == 4
