@@ -17,7 +17,8 @@ def race_gap_chart(laps: DataFrame) -> DataFrame:
     ``elapsed_ms`` is NULL from a driver's first missing or untimed lap on, and so are the
     figures derived from it. Drivers with equal elapsed times share a place.
     """
-    timed = laps.where(F.col("lap") >= 1).groupBy("race_id", "driver_id", "lap").agg(F.min("milliseconds").alias("lap_ms"))
+    driven = laps.where(F.col("lap") >= 1).select("race_id", "driver_id", "lap", "milliseconds")
+    timed = dealt(driven, "race_id", "driver_id").groupBy("race_id", "driver_id", "lap").agg(F.min("milliseconds").alias("lap_ms"))
     so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     complete = F.count("lap_ms").over(so_far) == F.col("lap")
     elapsed = timed.withColumn("elapsed_ms", F.when(complete, F.sum("lap_ms").over(so_far)))
@@ -68,9 +69,12 @@ def pit_stop_undercuts(laps: DataFrame, pit_stops: DataFrame, closest_ms: int =
     ``gap_after_ms`` is the gap one lap after the rival's stop; below 0, the stop gained the place.
 
     Drivers meet only where one stops: every stop is listed for the few laps before it on which a driver
-    behind could answer, and gaps are compared within time buckets as wide as the largest gap.
+    behind could answer, and gaps are compared within time buckets as wide as the largest gap. A driver's times
+    are looked up in one row per race, so stops travel to the laps and not the laps to the stops.
     """
-    elapsed = race_gap_chart(laps).where("elapsed_ms IS NOT NULL").select("race_id", "driver_id", "lap", "elapsed_ms")
+    elapsed = race_gap_chart(laps).where("elapsed_ms IS NOT NULL").groupBy("race_id", "driver_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("lap", "elapsed_ms"))).alias("elapsed")
+    )
     stops = pit_stops.where("driver_id IS NOT NULL AND lap IS NOT NULL").select("race_id", "driver_id", "lap").distinct()
     previous = F.lag("lap", 1, 0).over(Window.partitionBy("race_id", "driver_id").orderBy("lap"))
     first = F.greatest(previous + 1, F.col("lap") - within_laps)
@@ -79,7 +83,8 @@ def pit_stop_undercuts(laps: DataFrame, pit_stops: DataFrame, closest_ms: int =
 
     def before(rows: DataFrame) -> DataFrame:
         """Rows with the driver's time at the end of the lap before ``lap``."""
-        return rows.join(elapsed.withColumn("lap", F.col("lap") + 1), ["race_id", "driver_id", "lap"])
+        timed = rows.join(elapsed, ["race_id", "driver_id"]).withColumn("elapsed_ms", F.col("elapsed")[F.col("lap") - 1])
+        return timed.where("elapsed_ms IS NOT NULL").drop("elapsed")
 
     bucket = F.floor(F.col("elapsed_ms") / closest_ms)
     rivals = before(answered).select(
@@ -92,8 +97,8 @@ def pit_stop_undercuts(laps: DataFrame, pit_stops: DataFrame, closest_ms: int =
     )
     after = met.select("race_id", "driver_id", "lap", "rival.rival_id", "rival.rival_lap", "rival.gap_before_ms")
     for driver, name in (("driver_id", "own_after"), ("rival_id", "rival_after")):
-        then = elapsed.select("race_id", F.col("driver_id").alias(driver), (F.col("lap") - 1).alias("rival_lap"), F.col("elapsed_ms").alias(name))
-        after = after.join(then, ["race_id", driver, "rival_lap"], "left")
+        then = after.join(elapsed.withColumnRenamed("driver_id", driver), ["race_id", driver], "left")
+        after = then.withColumn(name, F.col("elapsed")[F.col("rival_lap") + 1]).drop("elapsed")
     gap_after = F.col("own_after") - F.col("rival_after")
     return after.select(
         "race_id", "driver_id", "lap", "rival_id", "rival_lap", "gap_before_ms", gap_after.alias("gap_after_ms"), (gap_after < 0).alias("gained")

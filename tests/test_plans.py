@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from paddock.lake import fresh_lake
 from paddock.operators.writers import in_partitions, overwrite_table
 from paddock.plans import racecraft, reports
@@ -48,3 +50,9 @@ def test_stints_keep_every_shuffle_partition(spark):
 
 def test_position_changes_keep_every_shuffle_partition(spark):
     assert reports.lap_position_changes(_laps(spark)).rdd.getNumPartitions() == 4
+
+
+def test_undercuts_never_deal_laps_by_lap(spark, capsys):
+    plan = _plan(racecraft.pit_stop_undercuts(_laps(spark), _stops(spark)), capsys)
+    assert "Join [race_id" in plan
+    assert not re.search(r"Join \[race_id#\d+L, (driver|rival)_id#\d+L, (rival_)?lap#", plan)
