@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from paddock.lake import fresh_lake
-from paddock.operators.writers import in_partitions, overwrite_table
+from paddock.operators.writers import MOST_LITERALS, in_partitions, overwrite_table
 from paddock.plans import racecraft, reports
 from paddock.sources.feeds import TableFeeds
 
@@ -56,3 +56,12 @@ def test_undercuts_never_deal_laps_by_lap(spark, capsys):
     plan = _plan(racecraft.pit_stop_undercuts(_laps(spark), _stops(spark)), capsys)
     assert "Join [race_id" in plan
     assert not re.search(r"Join \[race_id#\d+L, (driver|rival)_id#\d+L, (rival_)?lap#", plan)
+
+
+def test_very_many_partition_values_are_joined(spark, capsys):
+    rows = spark.createDataFrame([(1,), (2,), (2,), (None,), (-5,)], "race_id INT")
+    values = [*range(MOST_LITERALS + 1), 2]
+    found = in_partitions(rows, "race_id", values)
+    assert "Join" in _plan(found, capsys)
+    assert sorted(r[0] for r in found.collect()) == [1, 2, 2]
+    assert in_partitions(rows, "race_id", [*values, None]).count() == 4
