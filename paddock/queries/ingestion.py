@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.writers import read_listed
 from paddock.plans import ingest
 from paddock.plans.views import DEFAULT_DATA_SOURCE
 from paddock.queries import feeds, latest_drop, new_lake
@@ -57,13 +58,13 @@ def ingest_results(spark: SparkSession, tables_dir: str, data_source: str = DEFA
                    file_date: str | None = None) -> DataFrame:
     """The processed results table after every results drop up to ``file_date``."""
     lake = _dated(spark, tables_dir, "results", file_date, data_source)
-    return spark.table(lake.table("processed", "results"))
+    return read_listed(spark, lake.table("processed", "results"))
 
 
 def results_load_audit(spark: SparkSession, tables_dir: str, file_date: str | None = None) -> DataFrame:
     """Rows per race stored after loading results up to ``file_date``, largest first."""
     lake = _dated(spark, tables_dir, "results", file_date, DEFAULT_DATA_SOURCE)
-    return ingest.rows_per_race(spark.table(lake.table("processed", "results")))
+    return ingest.rows_per_race(read_listed(spark, lake.table("processed", "results")))
 
 
 def ingest_drop(spark: SparkSession, tables_dir: str, data_source: str = DEFAULT_DATA_SOURCE,

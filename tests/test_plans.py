@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from paddock.lake import fresh_lake
-from paddock.operators.writers import MOST_LITERALS, in_partitions, overwrite_table
+from paddock.operators.writers import MOST_LITERALS, in_partitions, many_writers, overwrite_table
 from paddock.plans import racecraft, reports
 from paddock.sources.feeds import TableFeeds
 
@@ -65,3 +65,8 @@ def test_very_many_partition_values_are_joined(spark, capsys):
     assert "Join" in _plan(found, capsys)
     assert sorted(r[0] for r in found.collect()) == [1, 2, 2]
     assert in_partitions(rows, "race_id", [*values, None]).count() == 4
+
+
+def test_partitioned_writes_keep_every_shuffle_partition(spark):
+    with many_writers(spark):
+        assert spark.range(1000).hint("rebalance", "id").rdd.getNumPartitions() == 4
