@@ -41,6 +41,15 @@ def test_second_drop_replaces_only_its_race(spark, lake):
     assert len(_rows(spark, table)) == 3
 
 
+def test_race_folders_hold_nothing_but_their_rows(spark, lake):
+    table = lake.table("processed", "results")
+    for race_id in (10, 10, 11):  # made, replaced, added
+        replace_partitions(spark, spark.createDataFrame([(1, 1, 25.0, race_id)], SCHEMA), table, "race_id")
+    for race_id in (10, 11):
+        folder = f"{lake.location('processed')}/results/race_id={race_id}".removeprefix("file:")
+        assert [name.endswith(".parquet") and name[0] != "." for name in os.listdir(folder)] == [True]
+
+
 def test_incoming_columns_land_by_name(spark, lake):
     table = lake.table("processed", "results")
     replace_partitions(spark, spark.createDataFrame([(1, 1, 25.0, 10)], SCHEMA), table, "race_id")
