@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
@@ -83,67 +84,69 @@ class WordPairEncoder:
             else:
                 return True
 
-    def last_token(self, tail: str, last: Sequence[int], suffixes: dict[str, int]) -> int:
-        """The last token of a prefix that ends in ``tail``, from the last tokens of all shorter prefixes.
+    def last_token(self, word: str, end: int, last: Sequence[int], suffixes: dict[str, int]) -> int:
+        """The last token of a word's first ``end`` characters, from the last tokens of all shorter prefixes.
 
         A sequence of tokens is the encoding of its text if and only if each neighbouring
         pair is, so exactly one suffix fits the encoding of what stands before it.
         """
-        for size in range(1, len(tail) + 1):
-            token = suffixes.get(tail[-size:])
+        for start in range(end - 1, -1, -1):
+            token = suffixes.get(word[start:end])
             if token is None:
                 break
             if token >= 0:
-                if size > len(last):
+                if not start:
                     return token
-                pair = last[-size], token
+                pair = last[start - 1], token
                 fits = self.pairs.get(pair)
                 if fits is None:
                     fits = self.pairs[pair] = self._apart(*pair)
                 if fits:
                     return token
-        raise ValueError(f"the vocabulary can't spell {tail!r}")
+        raise ValueError(f"the vocabulary can't spell {word[max(0, end - self.longest):end]!r}")
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode distinct words through a trie: what words share at their beginning is encoded once."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for byte in word.encode():
-                node = node.setdefault(byte, {})
-            node[WORD_END] = word
+        """Encode distinct words in sorted order: what a word shares with the one before it is encoded once."""
         if len(self.pairs) > KNOWN_PAIRS:
             self.pairs.clear()
-        last: list[int] = []  # of each prefix on the path to the current node
-        branches = [(node, byte, 0, "") for byte, node in trie.items()]
-        while branches:
-            node, byte, depth, tail = branches.pop()
-            del last[depth:]
-            tail = (tail + self.characters[byte])[-self.longest :]
-            if word := node.pop(WORD_END, None):
-                self.words[word] = self._read_back(tail, last)
-            if node:
-                last.append(self.last_token(tail, last, self.inner))
-                branches += [(child, b, depth + 1, tail) for b, child in node.items()]
-
-    def _read_back(self, tail: str, last: Sequence[int]) -> bytes:
-        """The ids of a whole word that ends in ``tail``, from the last tokens of its shorter prefixes."""
-        token = self.last_token(tail, last, self.final)
-        at, found = len(last) + 1 - self.sizes[token], array("I", [token])
+        before = ""
+        last: list[int] = []  # of each prefix of the word before, itself left out
+        for spelt, word in sorted((self._spelt(word), word) for word in words):
+            shared = 0
+            for one, other, _ in zip(before, spelt, last):
+                if one != other:
+                    break
+                shared += 1
+            del last[min(shared, len(spelt) - 1) :]
+            for end in range(len(last) + 1, len(spelt)):
+                last.append(self.last_token(spelt, end, last, self.inner))
+            self.words[word] = self._read_back(spelt, last)
+            before = spelt
+
+    def _spelt(self, word: str) -> str:
+        """A word as the vocabulary writes it, one character for each of its bytes."""
+        if word.isascii() and word.isprintable():
+            return word
+        return word.encode().decode("latin-1").translate(self.characters)
+
+    def _read_back(self, word: str, last: Sequence[int]) -> bytes:
+        """The ids of a whole word, from the last tokens of its shorter prefixes."""
+        token = self.last_token(word, len(word), last, self.final)
+        at, found = len(word) - self.sizes[token], array("I", [token])
         while at:
             found.append(token := last[at - 1])
             at -= self.sizes[token]
-        return np.array(found[::-1], "<u4").tobytes()
+        found.reverse()
+        if sys.byteorder == "big":
+            found.byteswap()
+        return found.tobytes()
 
     def spell(self, word: str) -> bytes:
-        """One word's ids without a trie, in a few bytes of memory for each of its own."""
-        data = word.encode()
-        last, tail = array("I"), ""
-        for at, byte in enumerate(data, 1):
-            tail = (tail + self.characters[byte])[-self.longest :]
-            if at < len(data):
-                last.append(self.last_token(tail, last, self.inner))
-        return self._read_back(tail, last)
+        """One word's ids without its neighbours, in a few bytes of memory for each of its own."""
+        spelt, last = self._spelt(word), array("I")
+        for end in range(1, len(spelt)):
+            last.append(self.last_token(spelt, end, last, self.inner))
+        return self._read_back(spelt, last)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""

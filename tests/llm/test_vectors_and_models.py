@@ -81,6 +81,15 @@ def test_encoding_equals_the_library(documents, odd_texts):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_that_begin_alike_are_encoded_like_the_library(documents):
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = "internationalisierungen\u00e9\u00df"
+    text = " ".join([whole[:size] for size in range(1, len(whole) + 1)] + [whole + "\u00e9t\u00e9", "intern\u00e9", "e", "\u00e9"])
+    row = bpe.encoded(documents([text])).first()
+    assert np.frombuffer(row.ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents_to_encode(documents):
     assert bpe.encoded(documents([])).count() == 0
 
