@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.lake import fresh_lake
+from paddock.lake import Lake, fresh_lake
 from paddock.operators import mutations
 from paddock.operators.writers import (
     drop_partitions_append,
@@ -16,6 +16,7 @@ from paddock.operators.writers import (
     replace_partitions,
     write_external,
 )
+from paddock.plans.drops import stored_dominance_report
 from paddock.session import work_folder
 
 SCHEMA = "result_id BIGINT, position INT, points FLOAT, race_id BIGINT"
@@ -178,3 +179,13 @@ def test_many_folders_are_listed_by_few_tasks(spark):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("folders") for s in tracker.getJobInfo(j).stageIds]
     assert max(s.numTasks for s in stages if s) <= 64
     assert spark.table(table).count() == 100
+
+
+def test_dominance_report_looks_for_its_own_table_alone(spark, lake):
+    rows = spark.createDataFrame([(2015, "Red", "Ann", 10)], "race_year INT, team_name STRING, driver_name STRING, calculated_points INT")
+    overwrite_table(rows, lake.table("presentation", "calculated_race_results"))
+    overwrite_table(spark.createDataFrame([(1, 1, 25.0, 10)], SCHEMA), lake.table("processed", "results"), partition_by="race_id")
+    again = Lake(root=lake.root, tag=f"{lake.tag}_report")
+    report = stored_dominance_report(spark, again, driver_min_races=1, team_min_races=1)
+    assert {r.name for r in report.collect()} == {"Ann", "Red"}
+    assert not again.exists(spark, "processed", "results")
