@@ -181,6 +181,20 @@ def test_many_folders_are_listed_by_few_tasks(spark):
     assert spark.table(table).count() == 100
 
 
+def test_stored_tables_are_found_with_few_tasks(spark, lake):
+    rows = spark.range(80).selectExpr("id AS result_id", "1 AS position", "float(25) AS points", "id AS race_id")
+    overwrite_table(spark.createDataFrame([("results",)], "feed STRING"), lake.table("processed", "load_log"))
+    overwrite_table(rows, lake.table("processed", "results"), partition_by="race_id")
+    again = Lake(root=lake.root, tag=f"{lake.tag}_again")
+    spark.sparkContext.setJobGroup(again.tag, "find stored tables")
+    again.attach(spark)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("other", "other jobs")
+    stages = [s for job in tracker.getJobIdsForGroup(again.tag) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 64
+    assert _rows(spark, again.table("processed", "results")) == _rows(spark, lake.table("processed", "results"))
+
+
 def test_dominance_report_looks_for_its_own_table_alone(spark, lake):
     rows = spark.createDataFrame([(2015, "Red", "Ann", 10)], "race_year INT, team_name STRING, driver_name STRING, calculated_points INT")
     overwrite_table(rows, lake.table("presentation", "calculated_race_results"))
